@@ -36,7 +36,7 @@ class Feed:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return spread(self.table("report_lines"))
+        return self.table("report_lines")
 
     @cached_property
     def files(self) -> DataFrame:
@@ -62,7 +62,7 @@ class Feed:
     @cached_property
     def typed_lines(self) -> DataFrame:
         """Every report line typed by column name, with ``bad_value``."""
-        return conform_lines(self.lines)
+        return spread(self.lines, conform_lines)
 
     @cached_property
     def file_status(self) -> DataFrame:

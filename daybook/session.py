@@ -70,18 +70,19 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def spread(df):
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
+def spread(df, prepare=None):
+    """Spread a small input over the cluster's cores, then apply ``prepare``.
 
     A small feed can arrive as a single Parquet row group, which Spark reads
     in one task; parsing it would then use one core.  Such an input is
-    redistributed once and kept (memory first, spilling to disk), so later
-    filters run on every core instead of being pushed back into the single
-    scan task.  Large inputs already have more splits than cores and are
-    returned unchanged, without a shuffle or a cache.  A lost cached block
-    is recomputed from the scan.
+    redistributed once, prepared (e.g. typed), and the prepared rows are
+    kept (memory first, spilling to disk), so later filters read typed
+    columns instead of being pushed back into the parsing.  Large inputs
+    already have more splits than cores and are only prepared, without a
+    shuffle or a cache.  A lost cached block is recomputed from the scan.
     """
+    prepare = prepare or (lambda frame: frame)
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+        return prepare(df.repartition(cores)).persist(StorageLevel.MEMORY_AND_DISK)
+    return prepare(df)
