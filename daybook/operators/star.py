@@ -112,9 +112,9 @@ def stored_fact_rows(named_facts: DataFrame) -> DataFrame:
 
 
 def name_facts(facts: DataFrame, region_dim: DataFrame) -> DataFrame:
-    """Stored fact rows with region names looked up by key."""
+    """Stored fact rows with region names looked up by key (keys are unique)."""
     names = region_dim.select(
         F.col("region_key").alias("n_region_key"), "country_region", "province_state"
-    ).dropDuplicates(["n_region_key"])
+    )
     joined = facts.join(names, facts["region_key"] == names["n_region_key"], "left")
     return joined.select(*NAMED_FACT_COLUMNS)
