@@ -23,7 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     end, and the links are redrawn between those ends.  A round leaves at most
     half of the nodes, so the rounds grow with the logarithm of the graph.
     """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    # Both directions come from one pass: the links may differ if they are computed again.
+    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = links.select(F.inline(F.array(F.struct("a", "b"), turned)))
     both = stored(both.where("a != b").distinct(), "links")
     labels = None
     while True:
