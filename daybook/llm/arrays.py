@@ -142,3 +142,12 @@ def shingles(hashes: np.ndarray, words: Words, size: int) -> tuple[np.ndarray, n
         word = hashes[np.minimum(first + k, len(hashes) - 1)] if len(hashes) else hashes
         out = np.where(have, mix(out + np.uint64(k + 1)) ^ word, out)
     return mix(out), doc
+
+
+def take_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans' bytes, with A-Z lower-cased, as an Arrow string column."""
+    lengths = ends - starts
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    where = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(_LOWER[data[where]])]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), buffers).cast(pa.string())
