@@ -58,10 +58,10 @@ def mix_sources(
     """How much of each document the mix takes.
 
     Returns ``id_column``, ``size``, ``source_size``, ``target`` (the
-    source's) and ``taken`` (size times the number of repeats).  ``quality``
+    source's), ``repeats`` and ``taken`` (size times repeats).  ``quality``
     is above 0; the keys come from a hash of the id and ``seed``, so a rerun
-    takes the same documents.  A null source is a source.  Documents of size
-    0 and sources without words take nothing.  Rows that repeat an id are
+    takes the same documents.  A null source is a source.  Sources without words take
+    nothing.  Rows that repeat an id are
     sampled one by one.  An empty table gives no rows.
     """
     uniform = (F.xxhash64(F.col(id_column), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
@@ -99,8 +99,8 @@ def mix_sources(
         "size",
         "source_size",
         "target",
-        (F.col("size") * (F.col("full") + extra)).cast("long").alias("taken"),
-    )
+        (F.col("full") + extra).cast("int").alias("repeats"),
+    ).withColumn("taken", F.col("size") * F.col("repeats"))
 
 
 def word_count(text_column: str = "text") -> Column:
