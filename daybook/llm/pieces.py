@@ -45,7 +45,10 @@ class Vocabulary:
         self.scores = np.array(scores, np.float64)
         self.byte_ids = np.array(byte_ids, np.int32)
         usable = [i for i, p in enumerate(pieces) if p and i not in set(byte_ids) and b" " not in p.lstrip(b" ")]
-        self.byte_score = float(self.scores[usable].min() if usable else 0.0) - 10
+        # Some vocabularies put single characters out of the others' reach; here they rank just below them.
+        merged = self.scores[[i for i in usable if len(pieces[i].decode()) > 1]]
+        self.scores = np.maximum(self.scores, merged.min(initial=0.0) - 1)
+        self.byte_score = float(self.scores[usable].min(initial=0.0)) - 10
         self.scores[self.byte_ids] = self.byte_score
         self.longest = max([len(pieces[i]) for i in usable], default=1)
         data = np.frombuffer(b"".join(pieces[i] for i in usable), np.uint8)
