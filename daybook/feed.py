@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.operators.cleanse import cleanse
 from daybook.operators.ingest import bronze_rows, file_status
 from daybook.operators.star import build_facts, date_dim_merge, region_dim_merge
-from daybook.session import spread
-from daybook.sources.lines import conform_lines
+from daybook.sources.lines import typed_table
 
 FEED_TABLES = ("report_lines", "report_files", "run_requests", "region_registry", "date_registry")
 
@@ -54,15 +53,10 @@ class Feed:
     def date_registry(self) -> DataFrame:
         return self.table("date_registry")
 
-    @cached_property
-    def file_count(self) -> int:
-        """Rows of the file registry: the bound for broadcasting file lists."""
-        return self.files.count()
-
     @cached_property
     def typed_lines(self) -> DataFrame:
         """Every report line typed by column name, with ``bad_value``."""
-        return spread(self.lines, conform_lines)
+        return typed_table(self.lines)
 
     @cached_property
     def file_status(self) -> DataFrame:
@@ -71,7 +65,7 @@ class Feed:
     @cached_property
     def bronze(self) -> DataFrame:
         """Bronze rows: typed lines of every file bronze accepts."""
-        return bronze_rows(self.typed_lines, self.file_status, self.file_count)
+        return bronze_rows(self.typed_lines, self.file_status)
 
     @cached_property
     def silver(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A daily file is named MM-DD-YYYY.csv, month first, nothing before or after.
-FILE_NAME_PATTERN = r"^([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv$"
+FILE_NAME_PATTERN = r"^([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv\z"
 FILE_DATE_FORMAT = "MM-dd-yyyy"
 
 

@@ -3,9 +3,8 @@
 A file loads only if its name is valid, every header name is a known
 column, none of its lines has an untypable value and no text field is over
 its length limit.  The per-file verdicts are an aggregation whose output
-has one row per file; the bronze rows are then a broadcast semi join of the
-typed lines against the accepted files, so the lines themselves are never
-shuffled.
+has one row per file; the bronze rows are a semi join of the typed lines
+against the accepted files, which Spark broadcasts when they are few.
 """
 
 from __future__ import annotations
@@ -18,20 +17,6 @@ from daybook.sources.lines import too_long
 from daybook.sources.registry import file_name_dates, header_check
 from daybook.schemas import BRONZE_COLUMNS
 
-# Rejection reasons in the order they are checked.
-REJECT_REASONS = ("bad_name", "bad_header", "bad_value", "too_long")
-
-# Files broadcast as a lookup table only up to this many; one row per file.
-MAX_BROADCAST_FILES = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, row_bound: int, max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """Hint a broadcast when a known upper bound on the rows is small enough.
-
-    Above the bound the hint is left out and Spark picks a shuffle join.
-    """
-    return F.broadcast(df) if row_bound <= max_rows else df
-
 
 def file_status(files: DataFrame, typed_lines: DataFrame, date_format: str = FILE_DATE_FORMAT) -> DataFrame:
     """One row per registry file with its verdict.
@@ -68,12 +53,8 @@ def rejected_files(status: DataFrame) -> DataFrame:
     return status.where(~F.col("loadable")).select("file_name", "reason", "lines")
 
 
-def bronze_rows(typed_lines: DataFrame, status: DataFrame, file_bound: int) -> DataFrame:
-    """Typed lines of loadable files, in bronze layout (repeats kept).
-
-    ``file_bound`` is an upper bound on the registry's rows; it decides
-    whether the accepted-file list is broadcast.
-    """
+def bronze_rows(typed_lines: DataFrame, status: DataFrame) -> DataFrame:
+    """Typed lines of loadable files, in bronze layout (repeats kept)."""
     accepted = status.where("loadable").select("file_name")
-    kept = typed_lines.join(bounded_broadcast(accepted, file_bound), "file_name", "left_semi")
+    kept = typed_lines.join(accepted, "file_name", "left_semi")
     return kept.select(*BRONZE_COLUMNS)

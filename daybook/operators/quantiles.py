@@ -5,8 +5,8 @@ aggregation buffer, which does not scale.  Here each order statistic is
 found by repeated histogram passes: a pass counts the values of the current
 candidate range in ``buckets`` equal-width buckets (one aggregation whose
 output has at most ``buckets`` rows per probe), the bucket holding the
-wanted rank becomes the next range, and once a range holds a single
-distinct value or few enough values, those values are fetched and ranked.
+wanted rank becomes the next range, until a range holds a single distinct
+value.  No values are fetched.
 Bucketing is monotone in the value, so every bucket is a contiguous value
 range and the narrowing is exact.  All columns and ranks share each pass.
 """
@@ -21,8 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 4096
-# A range holding at most this many values is fetched and ranked directly.
-DEFAULT_FETCH_LIMIT = 20_000
 MAX_ROUNDS = 64
 
 
@@ -65,29 +63,11 @@ def _histograms(df: DataFrame, probes: list[_Probe], buckets: int) -> dict[tuple
     return found
 
 
-def _fetch(df: DataFrame, probes: list[_Probe]) -> None:
-    """Resolve probes whose range is small by ranking its values directly."""
-    ranges = sorted({(p.column, p.low, p.high) for p in probes})
-    entries = []
-    for i, (column, low, high) in enumerate(ranges):
-        value = F.col(column)
-        inside = value.isNotNull() & (value >= F.lit(low)) & (value <= F.lit(high))
-        entries.append(F.when(inside, F.struct(F.lit(i).alias("r"), value.alias("v"))))
-    hits = df.select(F.explode(F.array(*entries)).alias("h")).where(F.col("h").isNotNull())
-    values: dict[int, list[float]] = {}
-    for row in hits.select("h.r", "h.v").collect():
-        values.setdefault(row["r"], []).append(row["v"])
-    for probe in probes:
-        ordered = sorted(values.get(ranges.index((probe.column, probe.low, probe.high)), []))
-        probe.value = ordered[probe.rank - probe.below]
-
-
 def exact_order_statistics(
     df: DataFrame,
     stats: dict[str, tuple[int, float, float]],
     ranks: dict[str, Sequence[int]],
     buckets: int = DEFAULT_BUCKETS,
-    fetch_limit: int = DEFAULT_FETCH_LIMIT,
 ) -> dict[str, dict[int, float]]:
     """Values at the given 0-based ranks of each column's non-null values.
 
@@ -107,7 +87,6 @@ def exact_order_statistics(
         if not open_probes:
             break
         histograms = _histograms(df, open_probes, buckets)
-        to_fetch = []
         for probe in open_probes:
             seen = probe.below
             for _, n, lo, hi in histograms[(probe.column, probe.low, probe.high)]:
@@ -115,12 +94,8 @@ def exact_order_statistics(
                     probe.low, probe.high, probe.below = lo, hi, seen
                     if lo == hi:
                         probe.value = lo
-                    elif n <= fetch_limit:
-                        to_fetch.append(probe)
                     break
                 seen += n
-        if to_fetch:
-            _fetch(df, to_fetch)
     result: dict[str, dict[int, float]] = {c: {} for c in ranks}
     for probe in probes:
         if not probe.done:

@@ -13,27 +13,34 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import FILE_DATE_FORMAT, date_key
-from daybook.operators.checks import check_foreign_keys
-from daybook.operators.cleanse import cleanse, cleanse_rejects
-from daybook.operators.ingest import file_status
-from daybook.operators.star import build_facts, new_dates, new_regions, stored_fact_rows
-from daybook.sources.landing import read_landing
-from daybook.sources.lines import conform_lines
-from daybook.sources.registry import file_name_dates
-from daybook.sources.warehouse import Warehouse
+from daybook.functions.calendar import FILE_DATE_FORMAT, calendar_columns, date_key, file_name_date
+from daybook.operators.cleanse import cleanse, cleanse_rejects, kept_condition
+from daybook.operators.star import build_facts, new_regions, stored_fact_rows
+from daybook.schemas import GOLD_NAME_LIMITS
+from daybook.session import stored
+from daybook.sources.landing import read_files
+from daybook.sources.lines import too_long, typed_table
+from daybook.sources.registry import header_ok
+from daybook.sources.warehouse import TABLES, Warehouse
 
 
 class LineSource:
     """Where the raw lines of delivered files come from."""
 
-    def lines_for(self, files: DataFrame) -> DataFrame:
+    def lines_for(self, files: list[Row]) -> DataFrame:
+        """Lines of the files, each given by ``file_name`` and ``header_line``."""
         raise NotImplementedError
 
+    def typed_for(self, files: list[Row], date_format: str) -> DataFrame:
+        """The files' lines typed for bronze, parsed once and stored."""
+        return typed_table(self.lines_for(files), date_format)
+
 
 @dataclass
 class TableLines(LineSource):
@@ -41,9 +48,18 @@ class TableLines(LineSource):
 
     lines: DataFrame
 
-    def lines_for(self, files: DataFrame) -> DataFrame:
-        names = [r["file_name"] for r in files.select("file_name").collect()]
-        return self.lines.where(F.col("file_name").isin(names))
+    def lines_for(self, files: list[Row]) -> DataFrame:
+        return self.lines.where(F.col("file_name").isin([f["file_name"] for f in files]))
+
+
+@dataclass
+class TypedLines(LineSource):
+    """Lines typed beforehand, for many runs over one feed; see ``typed_table``."""
+
+    typed: DataFrame
+
+    def typed_for(self, files: list[Row], date_format: str) -> DataFrame:
+        return self.typed.where(F.col("file_name").isin([f["file_name"] for f in files]))
 
 
 @dataclass
@@ -54,14 +70,23 @@ class LandingLines(LineSource):
     folder: str
     multi_line: bool = False
 
-    def lines_for(self, files: DataFrame) -> DataFrame:
-        return read_landing(self.spark, self.folder, files, self.multi_line)
+    def lines_for(self, files: list[Row]) -> DataFrame:
+        return read_files(self.spark, self.folder, files, self.multi_line)
+
+
+@dataclass
+class DateCounts:
+    """Rows of one business date: read from its files, and kept by cleansing."""
+
+    read: int = 0
+    kept: int = 0
 
 
 @dataclass
 class RunReport:
-    """Counts of one run, per stage."""
+    """Counts of one run, per stage and per business date."""
 
+    by_date: dict[dt.date, DateCounts] = field(default_factory=dict)
     dates: list[dt.date] = field(default_factory=list)
     files: list[dict] = field(default_factory=list)
     bronze_rows: int = 0
@@ -73,6 +98,11 @@ class RunReport:
     fact_rows: int = 0
     audit: dict | None = None
 
+    @property
+    def newest(self) -> list[dt.date]:
+        """The newest date that has bronze rows, if any."""
+        return [d for d in self.dates if self.by_date[d].read][-1:]
+
     @property
     def file_found(self) -> bool:
         return any(f["reason"] is None for f in self.files)
@@ -100,30 +130,45 @@ def ingest_bronze(
     loadable files, and every file's verdict goes to the file log.
     """
     report = RunReport()
-    named = file_name_dates(registry, date_format)
-    if dates is not None:
-        wanted = list(dates)
-        named = named.where(_dates_filter("file_date", wanted))
-    chosen = registry.join(named.select("file_name"), "file_name", "left_semi")
-    status = file_status(chosen, conform_lines(source.lines_for(chosen), date_format), date_format)
-    verdicts = status.collect()
-    report.files = [r.asDict() for r in verdicts]
-    if not verdicts:
+    columns = ("file_name", "header_line", file_name_date(F.col("file_name"), date_format).alias("file_date"))
+    named = registry.select(*columns, header_ok(F.col("header_line")).alias("header_ok"))
+    files = (named if dates is None else named.where(_dates_filter("file_date", dates))).collect()
+    if not files:
         return report
-    loadable = [r["file_name"] for r in verdicts if r["loadable"]]
-    report.dates = sorted({r["file_date"] for r in verdicts if r["loadable"]})
-    if loadable:
-        loaded_files = registry.where(F.col("file_name").isin(loadable))
-        typed = conform_lines(source.lines_for(loaded_files), date_format)
-        report.bronze_rows = wh.replace_partitions(typed.drop("file_name", "bad_value"), "bronze")
-    log = status.select(
-        "file_name",
-        "reason",
-        "lines",
-        F.when(F.col("loadable"), F.col("lines")).otherwise(F.lit(0)).alias("rows_written"),
-        "file_date",
+    typed = source.typed_for(files, date_format)
+    per_file = typed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(kept_condition(typed)).alias("kept"),
+        F.bool_or("bad_value").alias("bad_value"),
+        F.bool_or(too_long()).alias("too_long"),
     )
-    wh.replace_partitions(log, "file_log")
+    found = {r["file_name"]: r for r in per_file.collect()}
+    for f in files:
+        lines = found.get(f["file_name"])
+        failed = {
+            "bad_name": f["file_date"] is None,
+            "bad_header": not f["header_ok"],
+            "bad_value": lines is not None and lines["bad_value"],
+            "too_long": lines is not None and lines["too_long"],
+        }
+        reason = next((name for name, fails in failed.items() if fails), None)
+        n = lines["lines"] if lines else 0
+        report.files.append({"file_name": f["file_name"], "file_date": f["file_date"], "reason": reason, "lines": n})
+        if reason is None:
+            day = report.by_date.setdefault(f["file_date"], DateCounts())
+            day.read += n
+            day.kept += lines["kept"] if lines else 0
+    report.dates = sorted(report.by_date)
+    loaded = [f["file_name"] for f in report.files if f["reason"] is None]
+    if any(day.read for day in report.by_date.values()):
+        rows = typed.where(F.col("file_name").isin(loaded)).drop("file_name", "bad_value")
+        report.bronze_rows = wh.replace_partitions(rows, "bronze")
+    for day in report.dates:
+        if not report.by_date[day].read:
+            wh.empty_partition("bronze", day)
+    log = [f | {"rows_written": f["lines"] if f["reason"] is None else 0} for f in report.files]
+    schema = TABLES["file_log"][0]
+    wh.replace_partitions(wh.spark.createDataFrame([[f[c] for c in schema.fieldNames()] for f in log], schema), "file_log")
     return report
 
 
@@ -132,43 +177,70 @@ def cleanse_silver(wh: Warehouse, dates: list[dt.date], report: RunReport) -> No
     if not dates:
         return
     bronze = wh.read("bronze").where(_dates_filter("ingested_at", dates))
-    read = Observation()
-    observed = bronze.observe(read, F.count(F.lit(1)).alias("rows"))
-    report.silver_rows = wh.replace_partitions(cleanse(observed), "silver")
-    report.silver_read = int(read.get["rows"])
+    report.silver_read = sum(report.by_date[d].read for d in dates)
+    kept = {d: report.by_date[d].kept for d in dates}
+    report.silver_rows = wh.replace_partitions(cleanse(bronze), "silver") if any(kept.values()) else 0
     report.removed_rows = report.silver_read - report.silver_rows
-    wh.replace_partitions(cleanse_rejects(bronze), "cleanse_rejects")
+    removed = {d: report.by_date[d].read - n for d, n in kept.items()}
+    if any(removed.values()):
+        wh.replace_partitions(cleanse_rejects(bronze), "cleanse_rejects")
+    for day in dates:
+        if not kept[day]:
+            wh.empty_partition("silver", day)
+        if not removed[day]:
+            wh.empty_partition("cleanse_rejects", day)
+
+
+def refuse_bad_regions(regions: DataFrame) -> None:
+    """Raise ``LoadRefused`` if new region rows break a rule of their table."""
+    too_long_names = reduce(or_, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in GOLD_NAME_LIMITS])
+    found = regions.agg(
+        F.count_if(F.col("country_region").isNull() | F.col("region_key").isNull()).alias("missing names or keys"),
+        F.count_if(too_long_names).alias("names over the length limit"),
+        (F.count(F.lit(1)) - F.count_distinct("region_key")).alias("repeated keys"),
+    ).first()
+    broken = [f"{n} {what}" for what, n in found.asDict().items() if n]
+    if broken:
+        raise LoadRefused(f"new regions refused, nothing written: {', '.join(broken)}")
 
 
-def load_gold(wh: Warehouse, dates: list[dt.date], report: RunReport, verify: bool = True) -> None:
+def load_gold(wh: Warehouse, dates: list[dt.date], report: RunReport, facts: bool = True) -> None:
     """Add new dates and regions, then replace the fact partitions of ``dates``.
 
-    Dimensions are written before facts.  With ``verify`` the facts are
-    checked against the dimensions first and nothing is written if some key
-    is missing.
+    The new dimension rows are planned and checked before anything is
+    written.  Every fact's region is then either stored or among them.
+    Without ``facts`` only the dimensions are loaded.
     """
     if not dates:
         return
     silver = wh.read("silver").where(_dates_filter("ingested_at", dates))
-    report.new_dates = wh.append(new_dates(silver, wh.read("date_dim")), "date_dim")
-    report.new_regions = wh.append(new_regions(silver, wh.read("region_dim")), "region_dim")
-    region_dim = wh.read("region_dim")
-    facts = build_facts(silver, region_dim, assign_new_keys=False)
-    if verify:
-        missing = check_foreign_keys(facts, region_dim, wh.read("date_dim"))
-        if missing.limit(1).count():
-            raise LoadRefused("fact keys missing from the dimensions; facts not written")
-    report.fact_rows = wh.replace_partitions(stored_fact_rows(facts), "fact")
-
-
-def latest_batch_audit(wh: Warehouse) -> dict:
-    """The newest bronze batch date and its row count."""
-    bronze = wh.read("bronze")
-    newest = bronze.select(F.max("ingested_at")).scalar()
-    row = bronze.where(F.col("ingested_at") == newest).agg(
-        newest.alias("ingested_at"), F.count(F.lit(1)).alias("row_count")
-    ).first()
-    return {"ingested_at": row["ingested_at"], "row_count": row["row_count"]}
+    regions = stored(new_regions(silver, wh.read("region_dim")), "new-regions")
+    refuse_bad_regions(regions)
+    filled = [d for d in dates if report.by_date[d].kept]
+    known = wh.read("date_dim").where(F.col("date_key").isin([date_key_of(d) for d in filled]))
+    known = {r["date_key"] for r in known.select("date_key").collect()}
+    fresh = [(d,) for d in filled if date_key_of(d) not in known]
+    if fresh:
+        rows = wh.spark.createDataFrame(fresh, "full_date date").coalesce(1)
+        wh.append(rows.select(*calendar_columns(F.col("full_date"))), "date_dim")
+    report.new_dates = len(fresh)
+    report.new_regions = wh.append(regions, "region_dim")
+    if not facts:
+        return
+    if filled:
+        named = build_facts(silver, wh.read("region_dim"), assign_new_keys=False)
+        report.fact_rows = wh.replace_partitions(stored_fact_rows(named), "fact")
+    for day in dates:
+        if not report.by_date[day].kept:
+            wh.empty_partition("fact", date_key_of(day))
+
+
+def batch_audit(wh: Warehouse, dates: list[dt.date]) -> dict:
+    """The newest of ``dates`` and its bronze rows, counted in the written table; no date has none."""
+    if not dates:
+        return {"ingested_at": None, "row_count": 0}
+    newest = max(dates)
+    return {"ingested_at": newest, "row_count": batch_count(wh, "bronze", "ingested_at", newest)}
 
 
 def run_dates(
@@ -183,7 +255,7 @@ def run_dates(
     cleanse_silver(wh, report.dates, report)
     load_gold(wh, report.dates, report)
     if audit:
-        report.audit = latest_batch_audit(wh)
+        report.audit = batch_audit(wh, report.dates)
     return report
 
 
@@ -208,13 +280,13 @@ __all__ = [
     "RunReport",
     "TableLines",
     "Warehouse",
+    "batch_audit",
     "batch_count",
     "cleanse_silver",
     "daily_run",
     "date_key",
     "date_key_of",
     "ingest_bronze",
-    "latest_batch_audit",
     "load_gold",
     "run_dates",
 ]

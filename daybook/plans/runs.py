@@ -21,6 +21,7 @@ from daybook.plans.pipeline import (
     LineSource,
     RunReport,
     TableLines,
+    TypedLines,
     cleanse_silver,
     daily_run,
     date_key_of,
@@ -70,6 +71,12 @@ def file_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("file_log")
 
 
+def file_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every file into bronze and return the refused ones from the log beside it."""
+    refused = file_log(spark, source_dir).where("reason is not null")
+    return refused.select("file_name", "reason", "lines")
+
+
 def silver_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleanse every bronze batch into silver at once and return the silver table."""
     feed = open_feed(spark, source_dir)
@@ -84,7 +91,7 @@ def silver_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = open_feed(spark, source_dir)
     wh = new_warehouse(spark, feed, "silver-cleanse")
     report = ingest_bronze(wh, feed.files, _source(feed))
-    cleanse_silver(wh, report.dates[-1:], report)
+    cleanse_silver(wh, report.newest, report)
     return wh.read("silver")
 
 
@@ -110,14 +117,23 @@ def gold_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return _rebuilt(spark, source_dir, "gold-rebuild").named_facts()
 
 
+def _dimensions(spark: SparkSession, source_dir: str, purpose: str) -> Warehouse:
+    feed = open_feed(spark, source_dir)
+    wh = new_warehouse(spark, feed, purpose)
+    report = ingest_bronze(wh, feed.files, _source(feed))
+    cleanse_silver(wh, report.dates, report)
+    load_gold(wh, report.dates, report, facts=False)
+    return wh
+
+
 def region_dim_written(spark: SparkSession, source_dir: str) -> DataFrame:
     """The region dimension after loading every batch."""
-    return _rebuilt(spark, source_dir, "region-dim").read("region_dim")
+    return _dimensions(spark, source_dir, "region-dim").read("region_dim")
 
 
 def date_dim_written(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date dimension after loading every batch."""
-    return _rebuilt(spark, source_dir, "date-dim").read("date_dim")
+    return _dimensions(spark, source_dir, "date-dim").read("date_dim")
 
 
 def gold_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +141,7 @@ def gold_load(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = open_feed(spark, source_dir)
     wh = new_warehouse(spark, feed, "gold-load")
     report = ingest_bronze(wh, feed.files, _source(feed))
-    newest = report.dates[-1:]
+    newest = report.newest
     cleanse_silver(wh, newest, report)
     load_gold(wh, newest, report)
     return wh.named_facts()
@@ -180,10 +196,11 @@ def batch_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = open_feed(spark, source_dir)
     wh = new_warehouse(spark, feed, "batch-rerun")
     days = valid_file_dates(feed)
+    source = TypedLines(feed.typed_lines)
     counts = []
     for _ in range(2):
         for day in days:
-            daily_run(wh, feed.files, _source(feed), day)
+            daily_run(wh, feed.files, source, day)
         counts.append(_table_counts(wh))
     rows = [(t, counts[0][t], counts[1][t]) for t in counts[0]]
     return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_rerun bigint")
@@ -198,6 +215,7 @@ def late_file_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     feed = open_feed(spark, source_dir)
     wh = new_warehouse(spark, feed, "late-file-backfill")
+    source = TypedLines(feed.typed_lines)
     loadable = feed.file_status.where("loadable").select("file_name", "file_date")
     dated = feed.files.join(loadable, "file_name")
     arrivals = dated.select("file_name", "file_date", "arrived_at").orderBy("arrived_at", "file_name").collect()
@@ -206,7 +224,7 @@ def late_file_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     late: dict[dt.date, bool] = {}
     for row in arrivals:
         seen = feed.files.where(F.col("arrived_at") <= F.lit(row["arrived_at"]))
-        report = daily_run(wh, seen, _source(feed), row["file_date"])
+        report = daily_run(wh, seen, source, row["file_date"])
         verdict = {f["file_name"]: f["reason"] for f in report.files}
         if verdict.get(row["file_name"], "missing") is None:
             day = row["file_date"]
@@ -232,12 +250,13 @@ def scheduled_runs_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the run requests in order, each seeing only files arrived by then."""
     feed = open_feed(spark, source_dir)
     wh = new_warehouse(spark, feed, "scheduled-runs")
+    source = TypedLines(feed.typed_lines)
     requests = feed.requests.orderBy("requested_at", "request_id").collect()
     rows = []
     for request in requests:
         seen = feed.files.where(F.col("arrived_at") <= F.lit(request["requested_at"]))
         day = request["logical_date"]
-        report = daily_run(wh, seen, _source(feed), day)
+        report = daily_run(wh, seen, source, day)
         fact = wh.read("fact")
         rows.append(
             (

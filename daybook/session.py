@@ -10,7 +10,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for; a cluster's own settings take priority.
@@ -70,19 +69,11 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def spread(df, prepare=None):
-    """Spread a small input over the cluster's cores, then apply ``prepare``.
+def stored(df, purpose: str):
+    """Write ``df`` to the shared working folder and read it back.
 
-    A small feed can arrive as a single Parquet row group, which Spark reads
-    in one task; parsing it would then use one core.  Such an input is
-    redistributed once, prepared (e.g. typed), and the prepared rows are
-    kept (memory first, spilling to disk), so later filters read typed
-    columns instead of being pushed back into the parsing.  Large inputs
-    already have more splits than cores and are only prepared, without a
-    shuffle or a cache.  A lost cached block is recomputed from the scan.
+    Later passes read the written columns instead of repeating the work.
     """
-    prepare = prepare or (lambda frame: frame)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return prepare(df.repartition(cores)).persist(StorageLevel.MEMORY_AND_DISK)
-    return prepare(df)
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import FILE_DATE_FORMAT, file_name_date
 from daybook.functions.parsing import bad_value, parse_count, parse_double, parse_fips, parse_timestamp
 from daybook.functions.text import null_missing_tokens
+from daybook.session import stored
 from daybook.schemas import (
     BRONZE_COLUMNS,
     BRONZE_TEXT_LIMITS,
@@ -64,6 +65,17 @@ def conform_lines(lines: DataFrame, date_format: str = FILE_DATE_FORMAT) -> Data
     )
 
 
+def typed_table(lines: DataFrame, date_format: str = FILE_DATE_FORMAT) -> DataFrame:
+    """``conform_lines``, done once and written to the shared working folder.
+
+    Parsing costs far more than moving a line, and a feed may arrive in few
+    large row groups, so the lines are dealt evenly over the tasks first.
+    Filters on the result then read typed columns and parse nothing.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(conform_lines(lines.repartition(tasks), date_format), "typed-lines")
+
+
 def too_long(limits=BRONZE_TEXT_LIMITS) -> Column:
     """True when some text column is longer (in characters) than its limit."""
     checks = [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in limits]

@@ -8,7 +8,7 @@ delivered files rather than by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import FILE_DATE_FORMAT, file_name_date
@@ -55,9 +55,11 @@ def normalize_headers(files: DataFrame) -> DataFrame:
 
 def header_check(files: DataFrame) -> DataFrame:
     """Per file: ``header_ok``, true when every header name is a known column."""
-    per_file = normalize_headers(files).groupBy("file_name").agg(
-        F.bool_and("known").alias("header_ok")
-    )
-    return files.select("file_name").join(per_file, "file_name", "left").select(
-        "file_name", F.coalesce("header_ok", F.lit(True)).alias("header_ok")
-    )
+    return files.select("file_name", header_ok(F.col("header_line")).alias("header_ok"))
+
+
+def header_ok(header_line: Column) -> Column:
+    """True when every name in the line is a known column; a NULL line has none."""
+    names = F.split(header_line, ",", -1)
+    known = F.forall(names, lambda name: F.lower(strip_outer_space(name)).isin(list(REPORT_FIELDS)))
+    return F.coalesce(known, F.lit(True))

@@ -92,11 +92,23 @@ class Warehouse:
         schema, _ = TABLES[table]
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def empty_partition(self, table: str, value) -> None:
+        """Replace one partition's rows by none."""
+        schema, partition = TABLES[table]
+        fields = [f for f in schema.fields if f.name != partition]
+        none = self.spark.createDataFrame([], T.StructType(fields))
+        none.coalesce(1).write.mode("overwrite").parquet(f"{self.path(table)}/{partition}={value}")
+
     def replace_partitions(self, df: DataFrame, table: str) -> int:
-        """Write ``df``, replacing only the partitions it holds; return its rows."""
+        """Write ``df``, replacing only the partitions it holds; return its rows.
+
+        Rows are brought together by partition, and large partitions split,
+        so that a load leaves few files.
+        """
         _, partition = TABLES[table]
         observation = Observation()
         rows = self._conform(df, table).observe(observation, F.count(F.lit(1)).alias("rows"))
+        rows = rows.hint("rebalance", F.col(partition)) if partition else rows
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if partition:
             writer = writer.partitionBy(partition)

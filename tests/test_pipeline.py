@@ -2,12 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from daybook import jobs
 from daybook.feed import open_feed
 from daybook.plans import runs
-from daybook.plans.pipeline import TableLines, daily_run
+from daybook.operators.reports import sample_rows
+from daybook.plans.pipeline import LoadRefused, TableLines, daily_run, run_dates
+from daybook.schemas import REPORT_FIELDS
+from daybook.sources.registry import file_name_dates
 
 
 def per_date(df, column):
@@ -54,3 +58,58 @@ def test_gold_load_writes_facts_for_the_newest_date_only(spark, small_feed):
     facts = runs.gold_load(spark, small_feed)
     assert facts.select("date_key").distinct().count() == 1
     assert facts.where(F.col("region_key").isNull()).count() == 0
+
+
+LINE = {
+    "country_region": "Kest", "last_update": "2023-01-02 05:00:00", "confirmed": "5", "deaths": "1",
+    "recovered": "1", "active": "3", "incident_rate": "1.5", "case_fatality_ratio": "20.0",
+}
+
+
+def delivered(spark, files):
+    """A registry and its lines from {file name: list of changes to ``LINE``}."""
+    header = ",".join(REPORT_FIELDS)
+    registry = spark.createDataFrame([(name, header) for name in files], "file_name string, header_line string")
+    schema = ", ".join(f"{c} string" for c in ("file_name", *REPORT_FIELDS))
+    rows = [tuple((LINE | change | {"file_name": name}).get(c) for c in ("file_name", *REPORT_FIELDS))
+            for name, lines in files.items() for change in lines]
+    return registry, TableLines(spark.createDataFrame(rows, schema))
+
+
+def test_rerun_without_rows_empties_the_date(spark, small_feed):
+    wh = runs.new_warehouse(spark, open_feed(spark, small_feed), "test-emptied")
+    day = dt.date(2023, 1, 2)
+    daily_run(wh, *delivered(spark, {"01-02-2023.csv": [{}, {}]}), day)
+    assert wh.read("silver").count() == wh.read("fact").count() == 2
+    report = daily_run(wh, *delivered(spark, {"01-02-2023.csv": [{"deaths": "-1"}]}), day)
+    assert (report.by_date[day].read, report.by_date[day].kept) == (1, 0)
+    assert wh.read("bronze").count() == 1
+    assert wh.read("silver").count() == wh.read("fact").count() == 0
+
+
+def test_audit_counts_the_date_that_ran_and_newest_needs_rows(spark, small_feed):
+    wh = runs.new_warehouse(spark, open_feed(spark, small_feed), "test-audit")
+    files = delivered(spark, {"01-02-2023.csv": [{}], "01-03-2023.csv": [{}, {}], "01-04-2023.csv": []})
+    report = run_dates(wh, *files, None)
+    assert report.newest == [dt.date(2023, 1, 3)]
+    assert daily_run(wh, *files, dt.date(2023, 1, 2)).audit == {"ingested_at": dt.date(2023, 1, 2), "row_count": 1}
+
+
+def test_a_long_region_name_refuses_the_gold_load(spark, small_feed):
+    wh = runs.new_warehouse(spark, open_feed(spark, small_feed), "test-refused")
+    before = wh.read("region_dim").count(), wh.read("date_dim").count()
+    with pytest.raises(LoadRefused, match="1 names over the length limit"):
+        daily_run(wh, *delivered(spark, {"01-02-2023.csv": [{"province_state": "x" * 220}]}), dt.date(2023, 1, 2))
+    assert before == (wh.read("region_dim").count(), wh.read("date_dim").count())
+    assert wh.read("fact").count() == 0
+
+
+def test_sample_is_the_same_however_the_rows_are_partitioned(spark, small_feed):
+    silver = open_feed(spark, small_feed).silver
+    drawn = [sorted(map(str, sample_rows(silver.repartition(n), 10, 3).collect())) for n in (1, 5)]
+    assert drawn[0] == drawn[1] and len(drawn[0]) == 10
+
+
+def test_file_name_must_end_after_its_suffix(spark):
+    files = spark.createDataFrame([("01-02-2023.csv",), ("01-02-2023.csv\n",)], "file_name string")
+    assert [r["valid"] for r in file_name_dates(files).orderBy("file_name").collect()] == [True, False]
