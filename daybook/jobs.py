@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from daybook.feed import open_feed
 from daybook.operators import checks, history, profiling, quality, reports, series, star
 from daybook.operators.cleanse import cleanse, cleanse_rejects as cleanse_rejects_of
-from daybook.operators.ingest import rejected_files
+from daybook.operators.ingest import bronze_rows as bronze_rows_of, rejected_files
 from daybook.schemas import BRONZE_COLUMNS, SILVER_MEASURES
+from daybook.session import stored
 from daybook.sources.lines import null_tokens
 from daybook.sources.registry import file_name_dates, normalize_headers
 
@@ -255,7 +256,8 @@ def batch_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per business date: files, lines, bronze, silver and fact rows, new regions."""
     feed = open_feed(spark, source_dir)
-    return quality.batch_audit(feed.file_status, feed.bronze, feed.silver, feed.facts, feed.region_registry)
+    status = stored(feed.file_status, "file-status")
+    return quality.batch_audit(status, bronze_rows_of(feed.typed_lines, status), feed.region_registry)
 
 
 # --- reports ----------------------------------------------------------------

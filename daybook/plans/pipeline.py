@@ -168,7 +168,8 @@ def ingest_bronze(
             wh.empty_partition("bronze", day)
     log = [f | {"rows_written": f["lines"] if f["reason"] is None else 0} for f in report.files]
     schema = TABLES["file_log"][0]
-    wh.replace_partitions(wh.spark.createDataFrame([[f[c] for c in schema.fieldNames()] for f in log], schema), "file_log")
+    verdicts = wh.spark.createDataFrame([[f[c] for c in schema.fieldNames()] for f in log], schema)
+    wh.replace_partitions(verdicts.coalesce(1), "file_log", clustered=True)
     return report
 
 
@@ -176,14 +177,14 @@ def cleanse_silver(wh: Warehouse, dates: list[dt.date], report: RunReport) -> No
     """Replace the silver partitions of ``dates`` with their cleansed bronze rows."""
     if not dates:
         return
-    bronze = wh.read("bronze").where(_dates_filter("ingested_at", dates))
+    bronze = wh.read_partitions("bronze", dates)
     report.silver_read = sum(report.by_date[d].read for d in dates)
     kept = {d: report.by_date[d].kept for d in dates}
-    report.silver_rows = wh.replace_partitions(cleanse(bronze), "silver") if any(kept.values()) else 0
+    report.silver_rows = wh.replace_partitions(cleanse(bronze), "silver", clustered=True) if any(kept.values()) else 0
     report.removed_rows = report.silver_read - report.silver_rows
     removed = {d: report.by_date[d].read - n for d, n in kept.items()}
     if any(removed.values()):
-        wh.replace_partitions(cleanse_rejects(bronze), "cleanse_rejects")
+        wh.replace_partitions(cleanse_rejects(bronze), "cleanse_rejects", clustered=True)
     for day in dates:
         if not kept[day]:
             wh.empty_partition("silver", day)
@@ -213,9 +214,11 @@ def load_gold(wh: Warehouse, dates: list[dt.date], report: RunReport, facts: boo
     """
     if not dates:
         return
-    silver = wh.read("silver").where(_dates_filter("ingested_at", dates))
+    silver = wh.read_partitions("silver", dates)
     regions = stored(new_regions(silver, wh.read("region_dim")), "new-regions")
-    refuse_bad_regions(regions)
+    any_new = not regions.isEmpty()
+    if any_new:
+        refuse_bad_regions(regions)
     filled = [d for d in dates if report.by_date[d].kept]
     known = wh.read("date_dim").where(F.col("date_key").isin([date_key_of(d) for d in filled]))
     known = {r["date_key"] for r in known.select("date_key").collect()}
@@ -224,12 +227,12 @@ def load_gold(wh: Warehouse, dates: list[dt.date], report: RunReport, facts: boo
         rows = wh.spark.createDataFrame(fresh, "full_date date").coalesce(1)
         wh.append(rows.select(*calendar_columns(F.col("full_date"))), "date_dim")
     report.new_dates = len(fresh)
-    report.new_regions = wh.append(regions, "region_dim")
+    report.new_regions = wh.append(regions, "region_dim") if any_new else 0
     if not facts:
         return
     if filled:
         named = build_facts(silver, wh.read("region_dim"), assign_new_keys=False)
-        report.fact_rows = wh.replace_partitions(stored_fact_rows(named), "fact")
+        report.fact_rows = wh.replace_partitions(stored_fact_rows(named), "fact", clustered=True)
     for day in dates:
         if not report.by_date[day].kept:
             wh.empty_partition("fact", date_key_of(day))
@@ -240,7 +243,7 @@ def batch_audit(wh: Warehouse, dates: list[dt.date]) -> dict:
     if not dates:
         return {"ingested_at": None, "row_count": 0}
     newest = max(dates)
-    return {"ingested_at": newest, "row_count": batch_count(wh, "bronze", "ingested_at", newest)}
+    return {"ingested_at": newest, "row_count": wh.read_partitions("bronze", [newest]).count()}
 
 
 def run_dates(
@@ -264,11 +267,6 @@ def daily_run(wh: Warehouse, registry: DataFrame, source: LineSource, logical_da
     return run_dates(wh, registry, source, [logical_date])
 
 
-def batch_count(wh: Warehouse, table: str, column: str, value) -> int:
-    """Rows of ``table`` whose ``column`` equals ``value`` (partition pruned)."""
-    return wh.read(table).where(F.col(column) == F.lit(value)).count()
-
-
 def date_key_of(day: dt.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
@@ -281,7 +279,6 @@ __all__ = [
     "TableLines",
     "Warehouse",
     "batch_audit",
-    "batch_count",
     "cleanse_silver",
     "daily_run",
     "date_key",

@@ -88,6 +88,13 @@ class Warehouse:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def read_partitions(self, table: str, values) -> DataFrame:
+        """The rows of the given partitions, which must exist; no other folder is listed."""
+        schema, partition = TABLES[table]
+        paths = [f"{self.path(table)}/{partition}={value}" for value in values]
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        return reader.parquet(*paths).select(*schema.fieldNames())
+
     def _conform(self, df: DataFrame, table: str) -> DataFrame:
         schema, _ = TABLES[table]
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -99,16 +106,17 @@ class Warehouse:
         none = self.spark.createDataFrame([], T.StructType(fields))
         none.coalesce(1).write.mode("overwrite").parquet(f"{self.path(table)}/{partition}={value}")
 
-    def replace_partitions(self, df: DataFrame, table: str) -> int:
+    def replace_partitions(self, df: DataFrame, table: str, clustered: bool = False) -> int:
         """Write ``df``, replacing only the partitions it holds; return its rows.
 
         Rows are brought together by partition, and large partitions split,
-        so that a load leaves few files.
+        so that a load leaves few files.  Rows read from another layer's
+        partitions are ``clustered`` already and are written without a shuffle.
         """
         _, partition = TABLES[table]
         observation = Observation()
         rows = self._conform(df, table).observe(observation, F.count(F.lit(1)).alias("rows"))
-        rows = rows.hint("rebalance", F.col(partition)) if partition else rows
+        rows = rows.hint("rebalance", F.col(partition)) if partition and not clustered else rows
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if partition:
             writer = writer.partitionBy(partition)

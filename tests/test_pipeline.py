@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from daybook import jobs
 from daybook.feed import open_feed
 from daybook.plans import runs
+from daybook.operators.ingest import bronze_rows, file_status
+from daybook.operators.quality import batch_audit
 from daybook.operators.reports import sample_rows
 from daybook.plans.pipeline import LoadRefused, TableLines, daily_run, run_dates
 from daybook.schemas import REPORT_FIELDS
+from daybook.sources.lines import conform_lines
 from daybook.sources.registry import file_name_dates
 
 
@@ -95,6 +98,24 @@ def test_audit_counts_the_date_that_ran_and_newest_needs_rows(spark, small_feed)
     assert daily_run(wh, *files, dt.date(2023, 1, 2)).audit == {"ingested_at": dt.date(2023, 1, 2), "row_count": 1}
 
 
+def test_audit_of_every_date(spark):
+    registry, source = delivered(spark, {
+        "01-02-2023.csv": [{}, {"deaths": "-1"}],
+        "01-03-2023.csv": [{}, {"country_region": "Ostra"}, {"country_region": "Vell"}],
+        "01-04-2023.csv": [{"confirmed": "many"}],
+    })
+    typed = conform_lines(source.lines)
+    status = file_status(registry, typed)
+    regions = spark.createDataFrame([("Vell", None)], "country_region string, province_state string")
+    audit = batch_audit(status, bronze_rows(typed, status), regions)
+    counts = ("files", "loaded_files", "lines_read", "bronze_rows", "silver_rows", "removed_rows", "fact_rows", "new_regions")
+    assert {r["file_date"].day: tuple(r[c] for c in counts) for r in audit.collect()} == {
+        2: (1, 1, 2, 2, 1, 1, 1, 1),
+        3: (1, 1, 3, 3, 3, 0, 3, 1),
+        4: (1, 0, 0, 0, 0, 0, 0, 0),
+    }
+
+
 def test_a_long_region_name_refuses_the_gold_load(spark, small_feed):
     wh = runs.new_warehouse(spark, open_feed(spark, small_feed), "test-refused")
     before = wh.read("region_dim").count(), wh.read("date_dim").count()
