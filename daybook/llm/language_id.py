@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import TextSlice, running_hash, span_hash, text_slices
-from daybook.llm.tables import fold, read_table, text_of
+from daybook.llm.tables import fold, read_table, stored, text_of
 
 GRAM_BYTES = 4
 FILTER_SLOTS = 1 << 19
@@ -92,7 +92,8 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFi
     A language with fewer documents is learned from all of them.
     """
     named = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", text_of("text").alias("text"))
-    sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # One row per language; stored, so that Spark knows its size and leaves the texts where they are.
+    sizes = stored(named.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "language-sizes")
     picked = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("language")), F.col("n")) < sample_docs
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
