@@ -26,6 +26,8 @@ from daybook.llm.tables import read_table, stored, text_of
 from daybook.session import scratch_folder
 
 SPLIT_BYTES = 16 << 20
+#: Tasks that read splits, at most; beyond that number a task reads several.
+READ_TASKS = 50_000
 _MAGIC = b"\x1f\x8b\x08"
 _BLOCK = 1 << 16
 
@@ -147,7 +149,8 @@ def read_archives(archives: DataFrame, folder: str, split_bytes: int = SPLIT_BYT
     """Every record of the listed archives: type, ids, digest as computed, length and payload."""
     starts = F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes))
     splits = archives.select("path", F.explode(starts).alias("start"))
-    splits = splits.repartition(F.col("path"), F.col("start"))
+    # A split's row is tiny, so Spark would join them all into one task unless given a number.
+    splits = splits.repartition(max(1, min(splits.count(), READ_TASKS)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
