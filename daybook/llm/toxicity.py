@@ -70,19 +70,21 @@ def fit_machine(
     bias = float(np.log((n_toxic + 0.5) / (n - n_toxic + 0.5)))
     if not 0 < n_toxic < n:
         return Machine(column, bias, np.zeros(1, np.float32), np.zeros((1, FACTORS), np.float32))
-    slots = np.concatenate(terms)
-    doc = np.repeat(np.arange(n), [len(t) for t in terms])
-    seen = np.bincount(slots, minlength=TERM_SLOTS)
-    hits = np.bincount(slots[toxic[doc] > 0], minlength=TERM_SLOTS)
+    # One document at a time: all terms together would take several times the sample's memory.
+    seen, hits = np.zeros(TERM_SLOTS, np.int64), np.zeros(TERM_SLOTS, np.int64)
+    for slots, label in zip(terms, toxic, strict=True):
+        seen[slots] += 1
+        hits[slots] += int(label > 0)
     # How far the term's toxic count lies from what its frequency alone would give.
     share = n_toxic / n
     surprise = (hits - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
     surprise[seen < 3] = 0
     chosen = np.argsort(-np.abs(surprise), kind="stable")[:MAX_TERMS]
     column[chosen] = np.arange(len(chosen))
-    at = column[slots]
     present = np.zeros((n, len(chosen)), np.uint8)
-    present[doc[at >= 0], at[at >= 0]] = 1
+    for row, slots in zip(present, terms, strict=True):
+        at = column[slots]
+        row[at[at >= 0]] = 1
 
     rng = np.random.default_rng(seed)
     weights = np.zeros(len(chosen), np.float32)
@@ -140,7 +142,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, id_column: s
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCS, id_column: str = "doc_id") -> Machine:
     sample = labelled_sample(docs, labels, limit, id_column).toArrow()
-    terms = [np.frombuffer(x, np.int32) for x in sample["terms"].to_pylist()]
+    terms = [np.frombuffer(x.as_buffer(), np.int32) for x in sample["terms"]]
     order = sorted(range(len(terms)), key=lambda i: terms[i].tobytes())  # the same machine in every run
     return fit_machine([terms[i] for i in order], sample["toxic"].to_numpy()[order])
 
