@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import TextSlice, find_words, running_hash, span_hash, text_slices
-from daybook.llm.tables import fold, read_table
+from daybook.llm.tables import fold, read_table, stored
 
 TERM_SLOTS = 1 << 20
 #: Lengths in bytes of the word beginnings that are terms besides whole words.
@@ -58,9 +58,9 @@ def document_terms(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_machine(
-    terms: list[np.ndarray], toxic: np.ndarray, rounds: int = 30, batch: int = 256, seed: int = 7
+    chosen: np.ndarray, terms: list[np.ndarray], toxic: np.ndarray, rounds: int = 30, batch: int = 256, seed: int = 7
 ) -> Machine:
-    """Fit on documents given as arrays of distinct term slots, with their labels.
+    """Fit weights for the ``chosen`` slots on documents given as slots, with their labels.
 
     Without both labels in the sample, every document gets the same score.
     """
@@ -70,16 +70,6 @@ def fit_machine(
     bias = float(np.log((n_toxic + 0.5) / (n - n_toxic + 0.5)))
     if not 0 < n_toxic < n:
         return Machine(column, bias, np.zeros(1, np.float32), np.zeros((1, FACTORS), np.float32))
-    # One document at a time: all terms together would take several times the sample's memory.
-    seen, hits = np.zeros(TERM_SLOTS, np.int64), np.zeros(TERM_SLOTS, np.int64)
-    for slots, label in zip(terms, toxic, strict=True):
-        seen[slots] += 1
-        hits[slots] += int(label > 0)
-    # How far the term's toxic count lies from what its frequency alone would give.
-    share = n_toxic / n
-    surprise = (hits - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
-    surprise[seen < 3] = 0
-    chosen = np.argsort(-np.abs(surprise), kind="stable")[:MAX_TERMS]
     column[chosen] = np.arange(len(chosen))
     present = np.zeros((n, len(chosen)), np.uint8)
     for row, slots in zip(present, terms, strict=True):
@@ -133,18 +123,39 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, id_column: s
                 distinct = np.unique(doc * TERM_SLOTS + slots)
                 cuts = np.searchsorted(distinct, np.arange(1, len(part)) * TERM_SLOTS)
                 found += np.split((distinct % TERM_SLOTS).astype(np.int32), cuts)
-            yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"], "terms": [x.tobytes() for x in found]})
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.int32()))], ["toxic", "terms"])
 
     texts = docs.select(F.col(id_column).alias("id"), F.col("text"))
     # ``limit`` bounds the broadcast table.
-    return texts.join(F.broadcast(marks), "id").select("text", "toxic").mapInArrow(terms, "toxic int, terms binary")
+    return texts.join(F.broadcast(marks), "id").select("text", "toxic").mapInArrow(terms, "toxic int, terms array<int>")
+
+
+def telling_terms(sample: DataFrame, limit: int = MAX_TERMS) -> np.ndarray:
+    """The ``limit`` slots whose toxic count lies farthest from what their frequency alone would give.
+
+    Terms of fewer than three documents tell nothing.
+    """
+    share = sample.agg(F.avg("toxic")).first()[0] or 0.0
+    surprise = (F.col("hits") - F.col("seen") * share) / F.sqrt(F.col("seen") * (share * (1 - share)) + 1)
+    counts = (
+        sample.select("toxic", F.explode("terms").alias("slot"))
+        .groupBy("slot")
+        .agg(F.count(F.lit(1)).alias("seen"), F.sum("toxic").alias("hits"))
+        .where("seen >= 3")
+    )
+    ranked = counts.orderBy(F.abs(surprise).desc(), "slot")
+    return ranked.select("slot").limit(limit).toArrow()["slot"].to_numpy()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCS, id_column: str = "doc_id") -> Machine:
-    sample = labelled_sample(docs, labels, limit, id_column).toArrow()
-    terms = [np.frombuffer(x.as_buffer(), np.int32) for x in sample["terms"]]
-    order = sorted(range(len(terms)), key=lambda i: terms[i].tobytes())  # the same machine in every run
-    return fit_machine([terms[i] for i in order], sample["toxic"].to_numpy()[order])
+    """Fit on at most ``limit`` documents.  Only their telling terms reach the Spark driver."""
+    sample = stored(labelled_sample(docs, labels, limit, id_column), "toxicity-sample")
+    chosen = telling_terms(sample)
+    rows = sample.select("toxic", F.array_intersect("terms", F.lit(chosen)).alias("terms")).toArrow()
+    found = [np.sort(x) for x in rows["terms"].to_numpy()]
+    toxic = rows["toxic"].to_numpy()
+    order = sorted(range(len(found)), key=lambda i: (toxic[i], found[i].tobytes()))  # the same machine in every run
+    return fit_machine(chosen, [found[i] for i in order], toxic[order])
 
 
 def score_toxicity(docs: DataFrame, machine: Machine, id_column: str = "doc_id") -> DataFrame:

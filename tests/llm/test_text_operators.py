@@ -169,13 +169,26 @@ def test_toxicity_learns_a_pair_of_terms():
     both = [(a, b) for a in (0, 1) for b in (0, 1)] * 100
     terms = [np.array([10 + a, 20 + b], np.int32) for a, b in both]
     toxic = np.array([a == b for a, b in both], int)
-    machine = toxicity.fit_machine(terms, toxic, rounds=300)
+    machine = toxicity.fit_machine(np.array([10, 11, 20, 21]), terms, toxic, rounds=300)
     present = np.zeros((len(both), len(machine.weights)), np.float32)
     for row, found in zip(present, terms):
         row[machine.column[found]] = 1
     assert ((machine.score(present) > 0.5) == toxic).all()
 
 
+def test_toxicity_learns_from_labels_and_scores_every_row(docs, spark, nothing):
+    """Made-up texts: those with "hurl" are labelled toxic."""
+    rows = [(100 + i, f"{prose(20)} {'hurl' if i % 3 == 0 else 'calm'}") for i in range(90)]
+    known = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(100 + i, i % 3 == 0) for i in range(90)] + [(None, True), (1, None)], "doc_id long, toxic boolean")
+    machine = toxicity.fit_toxicity(known, labels)
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(known, machine).collect()}
+    assert all((scores[100 + i] > 0.5) == (i % 3 == 0) for i in range(90))
+    odd = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, machine).collect()}
+    assert len(odd) == len(TEXTS) and odd[0] == odd[1] == odd[2] and all(0 <= x <= 1 for x in odd.values())
+    assert toxicity.score_toxicity(nothing, toxicity.fit_toxicity(nothing, labels)).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>", None, "same", "same", "", gzip.compress(b"WARC/1.1 no record").hex(), "z" * 200_000]
     pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string").withColumn("url", F.lit("http://x/ y"))
