@@ -29,6 +29,7 @@ SPLIT_BYTES = 16 << 20
 #: Tasks that read splits, at most; beyond that number a task reads several.
 READ_TASKS = 50_000
 _MAGIC = b"\x1f\x8b\x08"
+_START = b"WARC/"
 _BLOCK = 1 << 16
 
 
@@ -123,20 +124,18 @@ def read_members(source: pa.NativeFile, start: int, end: int) -> Iterator[bytes]
         at = origin + found
         if at >= end:
             return
-        unzip, parts = zlib.decompressobj(31), []
+        unzip, parts, head = zlib.decompressobj(31), [], b""
         chunk = buffer[found:]
         source.seek(origin + len(buffer))
         try:
-            parts.append(unzip.decompress(chunk))
-            while not unzip.eof and (not parts[0] or parts[0].startswith(b"WARC/")):
-                chunk = source.read(_BLOCK)
-                if not chunk:
-                    break
-                more = unzip.decompress(chunk)
-                parts = [more] if not parts[0] else [*parts, more]
+            while chunk:
+                parts.append(unzip.decompress(chunk))
+                head = (head + parts[-1][: len(_START)])[: len(_START)]
+                # A block may end after the first few bytes; they decide nothing until all are there.
+                chunk = b"" if unzip.eof or not _START.startswith(head) else source.read(_BLOCK)
         except zlib.error:
-            parts = [b""]
-        if unzip.eof and parts[0].startswith(b"WARC/"):
+            head = b""
+        if unzip.eof and head == _START:
             yield b"".join(parts)
             at = source.tell() - len(unzip.unused_data)
             buffer, origin = unzip.unused_data, at

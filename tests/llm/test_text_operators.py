@@ -200,6 +200,14 @@ def test_archives_round_trip(spark, tmp_path):
         assert all(bytes(r["payload"]) == (html[i] or "").encode() for i, r in rows.items() if r["refers_to"] is None)
 
 
+def test_records_are_found_wherever_a_read_block_ends():
+    record = warc.make_record(7, "http://x/", prose(300).encode(), None)
+    for before in range(200):
+        data = bytes(warc._BLOCK - before) + record
+        found = list(warc.read_members(pa.BufferReader(data), 0, len(data)))
+        assert found == [gzip.decompress(record)], before
+
+
 def test_n_best_segmentations():
     parts = [None, b" ", b"a", b"b", b"ab", b" a", b" ab", b"ba", b"bb"]
     bytes_from = len(parts)
