@@ -1,19 +1,21 @@
 """A hierarchical Pitman-Yor language model, fitted by sampled seatings.
 
 Every text is a restaurant of its own, in which its words are dishes: a word is
-likelier once the text has used it.  All texts share one parent, the large
-restaurant of all words.  A new table there orders a word from the spelling
-model, in which restaurants stand for letter contexts: a
-context of three bytes shares its parent, the last two, with every other
-context that ends in them, and so on up to the restaurant without context.  Seatings are sampled again and again, each restaurant given the
-others, and the predictive probabilities are averaged over the samples.
-
-Counts cover every training document.  The words that occur most are sent to
-all tasks, which score them on the spot; the others are looked up by a join.
+likelier once the text has used it.  A new table there orders from the
+restaurant of the preceding word, which knows what follows that word in all
+texts.  Those restaurants share one parent, the restaurant of all words.  A new
+table there orders a word from the spelling model, in which restaurants stand
+for letter contexts of three, two, one and no bytes.  Seatings are sampled
+given the other restaurants, and averaged.
+
+Word pairs are too many for any one machine.  Tasks count the pairs of about a
+million words at a time and deal them, packed, over buckets.  To score texts,
+tasks ask the buckets for the pairs they met, and the answers return to them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,16 +28,20 @@ from pyspark.sql import functions as F
 from daybook.llm.arrays import find_words, mix, running_hash, span_hash, take_spans, text_slices
 from daybook.llm.tables import fold, read_table, stored
 
-#: Words scored in place: this many of the most frequent ones, 24 bytes each.
+#: Words with a short code, which every task knows; the codes of others are hashes.
 FREQUENT_WORDS = 1 << 18
-#: Discounts and strengths of the restaurants of words, of a single text and of letters.
+#: Pairs that begin with one of the most frequent words are dealt over all buckets.
+SPREAD_WORDS = 1 << 12
+#: Words whose pairs are packed together, and words of the corpus for each bucket, about.
+CHUNK_WORDS, BUCKET_WORDS = 1 << 20, 1 << 21
+#: Discounts and strengths of the restaurants of all words, of a preceding word, of a text and of letters.
 WORD_DISCOUNT, WORD_STRENGTH = 0.6, 10.0
+PAIR_DISCOUNT, PAIR_STRENGTH = 0.8, 10.0
 TEXT_DISCOUNT, TEXT_STRENGTH = 0.9, 300.0
 LETTER_DISCOUNT, LETTER_STRENGTH = 0.5, 1.0
-#: Contexts of three bytes with a restaurant of their own; in the others, letters go to the parent.
-LETTER_CONTEXTS = 1 << 13
 SAMPLES, BURN_IN = 5, 10
 _END = 0x20  # ends a spelling; no word contains it
+_EDGE = 0  # the code of a text's end, which also stands before its first word
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -59,25 +65,24 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.ra
 
 @dataclass
 class Spelling:
-    """Log10 probability of each next byte, one row per restaurant.
+    """Probability of each next byte after up to three others, from the longest context down.
 
-    ``contexts`` has the sorted contexts of three, two and one bytes with a
-    restaurant of their own, and ``first`` the row where each list begins.
+    For each length, ``grams`` has the sorted sequences seen and ``mass`` what
+    their own restaurant gives them; ``contexts`` and ``back`` have the share
+    that each restaurant leaves to its parent.
     """
 
+    grams: list[np.ndarray]
+    mass: list[np.ndarray]
     contexts: list[np.ndarray]
-    first: list[int]
-    log_prob: np.ndarray
-
-    def rows(self, context: np.ndarray) -> np.ndarray:
-        """The restaurant of the longest context that has one."""
-        row = np.full(len(context), len(self.log_prob) - 1)
-        for length, (known, first) in enumerate(zip(reversed(self.contexts), reversed(self.first), strict=True), 1):
-            ending = context & ((1 << 8 * length) - 1)
-            at = np.minimum(np.searchsorted(known, ending), max(0, len(known) - 1))
-            hit = known[at] == ending if len(known) else np.zeros(len(context), bool)
-            row = np.where(hit, first + at, row)
-        return row
+    back: list[np.ndarray]
+
+    def next_byte(self, grams: np.ndarray) -> np.ndarray:
+        prob = np.full(len(grams), 1 / 256)
+        for k in (3, 2, 1, 0):
+            ending = grams & ((1 << 8 * (4 - k)) - 1)
+            prob = find(self.grams[k], self.mass[k], ending, 0.0) + find(self.contexts[k], self.back[k], ending >> 8, 1.0) * prob
+        return prob
 
     def score(self, column: pa.Array) -> np.ndarray:
         """Log10 probabilities of whole words, their ends included."""
@@ -90,11 +95,18 @@ class Spelling:
             inside[starts[1:] - 1] = False
             letters[inside] = part.data
             grams, place = np.unique(pack_letters(letters, starts[:-1]), return_inverse=True)
-            logs = self.log_prob[self.rows(grams >> 8), grams & 255]
-            found.append(np.add.reduceat(logs[place], starts[:-1]))
+            found.append(np.add.reduceat(np.log10(self.next_byte(grams))[place], starts[:-1]))
         return np.concatenate(found)
 
 
+def find(known: np.ndarray, values: np.ndarray, asked: np.ndarray, default: float) -> np.ndarray:
+    """The values of ``asked`` among the sorted ``known``, or ``default``."""
+    if not len(known):
+        return np.full(len(asked), default)
+    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    return np.where(known[at] == asked, values[at], default)
+
+
 def pack_letters(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Each byte with the three before it in its word, packed in 32 bits."""
     packed, before = letters, letters
@@ -105,53 +117,41 @@ def pack_letters(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return packed
 
 
-def fit_spelling(long: tuple[np.ndarray, np.ndarray], short: tuple[np.ndarray, np.ndarray], seed: int = 3) -> Spelling:
-    """Fit the letter restaurants to counts of packed sequences.
-
-    ``long`` has sequences whose context of three bytes gets a restaurant;
-    ``short`` has the rest, with a context of two bytes.
-    """
+def fit_spelling(grams: np.ndarray, counts: np.ndarray, seed: int = 3) -> Spelling:
+    """Fit the letter restaurants to counts of sorted packed sequences; every context seen has one."""
     rng = np.random.default_rng(seed)
     d, s = LETTER_DISCOUNT, LETTER_STRENGTH
-    contexts, direct = [], []
-    none = np.empty(0, np.int64), np.empty(0)
-    for width, (grams, counts) in ((3, long), (2, short), (1, none), (0, none)):
-        known = np.unique(np.concatenate([grams >> 8, contexts[-1] & ((1 << 8 * width) - 1)] if contexts else [grams >> 8]))
-        guests = np.zeros((len(known), 256))
-        np.add.at(guests, (np.searchsorted(known, grams >> 8), grams & 255), counts)
-        contexts.append(known)
-        direct.append(guests)
-    above = [np.searchsorted(contexts[k + 1], contexts[k] & ((1 << 8 * (2 - k)) - 1)) for k in range(3)]
-    tables = [np.zeros_like(x) for x in direct]
+    levels = [grams]
+    for width in (3, 2, 1):
+        levels.append(np.unique(levels[-1] & ((1 << 8 * width) - 1)))
+    above = [np.searchsorted(levels[k + 1], levels[k] & ((1 << 8 * (3 - k)) - 1)) for k in range(3)]
+    contexts, of = zip(*(np.unique(x >> 8, return_inverse=True) for x in levels), strict=True)
+    tables = [np.zeros(len(x)) for x in levels]
 
     def guests_of(k: int) -> np.ndarray:
-        guests = direct[k].copy()
-        if k:
-            np.add.at(guests, above[k - 1], tables[k - 1])
-        return guests
+        return np.bincount(above[k - 1], tables[k - 1], len(levels[k])) if k else counts.astype(np.float64)
 
-    def predictions() -> list[np.ndarray]:
-        found = [np.full((1, 256), 1 / 256)]
-        for k in (3, 2, 1, 0):
-            parent = found[0][above[k]] if k < 3 else found[0]
-            guests = guests_of(k)
-            new = (s + d * tables[k].sum(1, keepdims=True)) * parent
-            found.insert(0, (guests - d * tables[k] + new) / (s + guests.sum(1, keepdims=True)))
-        return found
+    def shares(k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        guests = guests_of(k)
+        total = s + np.bincount(of[k], guests, len(contexts[k]))
+        opening = s + d * np.bincount(of[k], tables[k], len(contexts[k]))
+        return (guests - d * tables[k]) / total[of[k]], opening / total, opening
 
-    total = None
+    mass, back = [0.0] * 4, [0.0] * 4
     for sweep in range(BURN_IN + SAMPLES):
-        current = predictions()
+        ordered, prob = [None] * 4, np.full(len(levels[3]), 1 / 256)
+        for k in (3, 2, 1, 0):
+            own, left, opening = shares(k)
+            parent = prob[above[k]] if k < 3 else prob
+            ordered[k] = opening[of[k]] * parent
+            prob = own + left[of[k]] * parent
         for k in range(4):
-            parent = current[k + 1][above[k]] if k < 3 else current[4]
-            opening = (s + d * tables[k].sum(1, keepdims=True)) * parent
-            guests = guests_of(k)
-            tables[k] = seat(guests.ravel(), np.broadcast_to(opening, guests.shape).ravel(), d, rng).reshape(guests.shape)
+            tables[k] = seat(guests_of(k), ordered[k], d, rng)
         if sweep >= BURN_IN:
-            sample = np.concatenate(predictions()[:4])
-            total = sample if total is None else total + sample
-    first = np.cumsum([0] + [len(x) for x in contexts[:2]]).tolist()
-    return Spelling(contexts[:3], first, np.log10(total / SAMPLES).astype(np.float32))
+            for k in range(4):
+                own, left, _ = shares(k)
+                mass[k], back[k] = mass[k] + own / SAMPLES, back[k] + left / SAMPLES
+    return Spelling(levels, mass, list(contexts), back)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -170,12 +170,8 @@ def count_words(texts: DataFrame) -> DataFrame:
     return rows.groupBy("word", "hash").agg(F.sum("n").alias("n"))
 
 
-def _letter_counts(words: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counts of packed letters for ``fit_spelling`` over the spellings of all words.
-
-    At most 256 rows for each of ``LETTER_CONTEXTS`` contexts and for each
-    context of two bytes reach the driver.
-    """
+def _letter_counts(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of packed letters for ``fit_spelling`` over the spellings of all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,28 +180,209 @@ def _letter_counts(words: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["gram", "n"])
 
     counted = words.select("word").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = stored(counted.withColumn("context", F.shiftright("gram", 8)), "letter-counts")
-    often = grams.groupBy("context").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "context").limit(LETTER_CONTEXTS)
-    often = F.broadcast(often.select("context"))
-    rest = grams.join(often, "context", "left_anti").withColumn("gram", F.col("gram").bitwiseAND(0xFFFFFF))
-    tables = [
-        grams.join(often, "context").select("gram", "n").toArrow(),
-        rest.groupBy("gram").agg(F.sum("n").alias("n")).toArrow(),
-    ]
-    return [(t["gram"].to_numpy(), t["n"].to_numpy()) for t in (x.sort_by("gram") for x in tables)]
+    table = counted.toArrow().sort_by("gram")
+    return table["gram"].to_numpy(), table["n"].to_numpy()
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array, first bytes of all numbers first."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size // width).T).view(kind).ravel()
+
+
+def unpack_all(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(unpack(x, kind) for x in column.to_pylist())])
+
+
+@dataclass
+class Codes:
+    """Codes of words: 1 and up by falling frequency, or a negative number made from the hash."""
+
+    hashes: np.ndarray
+    code: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        code = find(self.hashes, self.code, hashes, 0).astype(np.int64)
+        return np.where(code > 0, code, hashes | np.iinfo(np.int64).min)
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(mix(first.view(np.uint64)) + second.view(np.uint64))
+
+
+def bucket_of(first: np.ndarray, second: np.ndarray, buckets: int) -> np.ndarray:
+    """A word's pairs share a bucket, unless the word is so frequent that they are spread."""
+    spread = (first >= 0) & (first <= SPREAD_WORDS)
+    return (np.where(spread, pair_keys(first, second), mix(first.view(np.uint64))) % np.uint64(buckets)).astype(np.int32)
+
+
+@dataclass
+class Pairs:
+    """The distinct pairs of neighbours among a chunk's words, ordered by bucket."""
+
+    first: np.ndarray
+    second: np.ndarray
+    n: np.ndarray
+    place: np.ndarray  # of each word's pair
+    bucket: np.ndarray
+
+
+def _runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
+    values, starts, sizes = np.unique(ordered, return_index=True, return_counts=True)
+    for value, start, size in zip(values.tolist(), starts.tolist(), sizes.tolist(), strict=True):
+        yield value, slice(start, start + size)
+
+
+def find_pairs(vocabulary: np.ndarray, words: np.ndarray, buckets: int) -> Pairs:
+    """``words`` are places in the sorted ``vocabulary``; every text ends with ``_EDGE``."""
+    before = np.concatenate(([np.searchsorted(vocabulary, _EDGE)], words[:-1]))
+    keys, place, n = np.unique(before << 32 | words, return_inverse=True, return_counts=True)
+    first, second = vocabulary[keys >> 32], vocabulary[keys & 0xFFFFFFFF]
+    bucket = bucket_of(first, second, buckets)
+    order = np.argsort(bucket, kind="stable")
+    new_place = np.empty(len(order), np.int64)
+    new_place[order] = np.arange(len(order))
+    return Pairs(first[order], second[order], n[order], new_place[place], bucket[order])
+
+
+@dataclass
+class Chunk:
+    """Whole texts as word codes, each text closed by ``_EDGE``, with spellings' scores of rare words."""
+
+    ids: pa.Array
+    sizes: np.ndarray
+    vocabulary: np.ndarray
+    words: np.ndarray
+    spelled: np.ndarray  # of each negative code in the vocabulary
+
+
+def read_chunks(batches: Iterator[pa.RecordBatch], codes: Codes, spelling: Spelling | None = None) -> Iterator[Chunk]:
+    """Chunks of about ``CHUNK_WORDS`` words from columns ``id`` and ``text``."""
+    ids, sizes, found, rare, scores = [], [], [], [], []
+
+    def chunk() -> Chunk:
+        vocabulary, words = np.unique(np.concatenate(found), return_inverse=True)
+        known, first = np.unique(np.concatenate([np.empty(0, np.int64), *rare]), return_index=True)
+        spelled = np.concatenate([np.empty(0), *scores])[first] if spelling else np.empty(0)
+        return Chunk(pa.concat_arrays(ids), np.concatenate(sizes), vocabulary, words, spelled)
+
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            words = find_words(part)
+            coded = codes.of(span_hash(running_hash(part.data), words.starts, words.ends).view(np.int64))
+            found.append(np.insert(coded, np.cumsum(words.counts), _EDGE))
+            sizes.append(words.counts + 1)
+            ids.append(batch["id"].slice(part.first, len(part)))
+            if spelling:
+                new, first = np.unique(coded, return_index=True)
+                first = first[new < 0]
+                rare.append(new[new < 0])
+                scores.append(spelling.score(take_spans(part.data, words.starts[first], words.ends[first])))
+            if sum(map(len, found)) >= CHUNK_WORDS:
+                yield chunk()
+                ids, sizes, found, rare, scores = [], [], [], [], []
+    if found:
+        yield chunk()
 
 
 @dataclass
 class WordModel:
-    """``words`` (hash, n, prob), the spelling model and the corpus totals."""
+    """``table``: packed pairs and rare words by bucket; ``frequent``: counts, probabilities and tables by code."""
 
-    words: DataFrame
+    table: DataFrame
+    frequent: np.ndarray
+    codes: Codes
     spelling: Spelling
+    buckets: int
     documents: int
     tokens: int
     distinct: int
     new_word: float  # the probability that a token is ordered from the spelling model
-    end: float
+
+
+_TABLE = "bucket int, first binary, second binary, n binary, tables binary, prob binary"
+
+
+def _seat_pairs(texts: DataFrame, codes: Codes, chance: np.ndarray, buckets: int, seed: int) -> DataFrame:
+    """All pairs with their counts and mean tables, packed by bucket.
+
+    ``chance`` has the share of each coded word.  A word without a short code
+    counts as the last of them when its seats are sampled.
+    """
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast((codes, chance))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in read_chunks(batches, shared.value[0]):
+            pairs = find_pairs(chunk.vocabulary, chunk.words, buckets)
+            rows = [(b, *(pack(x[at]) for x in (pairs.first, pairs.second, pairs.n))) for b, at in _runs(pairs.bucket)]
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3), strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "first", "second", "n"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        first, second, n = (unpack_all(table[x], np.int64) for x in ("first", "second", "n"))
+        order = np.lexsort((second, first))
+        first, second = first[order], second[order]
+        starts = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1]))))
+        first, second, n = first[starts], second[starts], np.add.reduceat(n[order], starts)
+        spread = np.bincount(first[(first >= 0) & (first <= SPREAD_WORDS)], minlength=SPREAD_WORDS + 1)
+        return pa.table({"bucket": table["bucket"][:1]} | {
+            name: pa.array([pack(x)], pa.binary()) for name, x in (("first", first), ("second", second), ("n", n), ("spread", spread))
+        })
+
+    kind = "bucket int, first binary, second binary, n binary"
+    merged = texts.mapInArrow(count, kind).groupBy("bucket").applyInArrow(merge, f"{kind}, spread binary")
+    merged = stored(merged, "word-pairs")
+    followers = np.zeros(SPREAD_WORDS + 1, np.int64)
+    for row in merged.select("spread").toLocalIterator():
+        followers += unpack(row[0], np.int64)
+
+    def seatings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = shared.value[1]
+        for batch in batches:
+            tables = []
+            for bucket, *packed in zip(*(batch[x].to_pylist() for x in ("bucket", "first", "second", "n")), strict=True):
+                first, second, n = (unpack(x, np.int64) for x in packed)
+                _, of, others = np.unique(first, return_inverse=True, return_counts=True)
+                spread = (first >= 0) & (first <= SPREAD_WORDS)
+                distinct = np.where(spread, followers[np.where(spread, first, 0)], others[of])
+                opening = (PAIR_STRENGTH + PAIR_DISCOUNT * distinct) * chance[np.where(second < 0, len(chance) - 1, second)]
+                mean, more = np.ones(len(n), np.float32), np.flatnonzero(n > 1)
+                rng = np.random.default_rng([seed, bucket])
+                mean[more] = sum(seat(n[more], opening[more], PAIR_DISCOUNT, rng) for _ in range(SAMPLES)) / SAMPLES
+                tables.append(pack(mean))
+            columns = [*(batch[x] for x in ("bucket", "first", "second", "n")), pa.array(tables, pa.binary())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(tables), pa.binary())], _NAMES)
+
+    return stored(merged.drop("spread").mapInArrow(seatings, _TABLE), "pair-seatings")
+
+
+_NAMES = [x.split()[0] for x in _TABLE.split(", ")]
+
+
+def _tables_by_word(pairs: DataFrame) -> DataFrame:
+    """Per ``code``: ``guests``, the tables that order the word, and ``tables`` in its own restaurant."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, second, tables in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                tables = unpack(tables, np.float32)
+                for packed, kind in ((first, 0), (second, 1)):
+                    code, of = np.unique(unpack(packed, np.int64), return_inverse=True)
+                    total, none = np.bincount(of, tables), np.zeros(len(code))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(code), pa.array(total if kind else none), pa.array(none if kind else total)],
+                        ["code", "guests", "tables"],
+                    )
+
+    rows = pairs.select("first", "second", "tables").mapInArrow(add, "code long, guests double, tables double")
+    return rows.groupBy("code").agg(F.sum("guests").alias("guests"), F.sum("tables").alias("tables"))
 
 
 def fit_words(docs: DataFrame, text_column: str = "text", seed: int = 5) -> WordModel:
@@ -213,63 +390,118 @@ def fit_words(docs: DataFrame, text_column: str = "text", seed: int = 5) -> Word
 
     Without documents, all probability lies with the spelling model.
     """
-    texts = docs.select(F.col(text_column).alias("text"))
+    spark = docs.sparkSession
+    texts = docs.select(F.lit(0).alias("id"), F.col(text_column).alias("text"))
     counted = stored(count_words(texts), "word-counts")
     documents = texts.count()
     row = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, tokens = row[0] + (documents > 0), row[1] + documents
     spelling = fit_spelling(*_letter_counts(counted))
-    shared = docs.sparkSession.sparkContext.broadcast(spelling)
-    opening = WORD_STRENGTH + WORD_DISCOUNT * distinct
+    often = counted.select("hash", "n").orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).toArrow()
+    order = np.argsort(often["hash"].to_numpy())
+    codes = Codes(often["hash"].to_numpy()[order], order + 1)
+    chance = np.concatenate(([documents], often["n"].to_numpy())) / max(1, tokens)
+    buckets = -(-tokens // BUCKET_WORDS) or 1
+    pairs = _seat_pairs(texts, codes, chance, buckets, seed)
+    shared = spark.sparkContext.broadcast((codes, spelling))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, spelling = shared.value
+        for batch in batches:
+            columns = [pa.array(codes.of(batch["hash"].to_numpy())), batch["n"], pa.array(10.0 ** spelling.score(batch["word"]))]
+            yield pa.RecordBatch.from_arrays(columns, ["code", "n", "spelled"])
 
     def seatings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            spelled = 10.0 ** shared.value.score(batch["word"])
-            n = batch["n"].to_numpy()
-            rng = np.random.default_rng([seed, int(np.bitwise_xor.reduce(batch["hash"].to_numpy())) & 0xFFFFFFFF])
-            tables = np.stack([seat(n, opening * spelled, WORD_DISCOUNT, rng) for _ in range(SAMPLES)])
-            columns = [batch["hash"], batch["n"], pa.array(spelled), pa.array(tables.mean(0))]
-            yield pa.RecordBatch.from_arrays(columns, ["hash", "n", "spelled", "tables"])
-
-    seated = counted.mapInArrow(seatings, "hash long, n long, spelled double, tables double")
-    seated = stored(seated, "word-seatings")
-    tables = (seated.agg(F.sum("tables")).first()[0] or 0) + 1
-    whole = WORD_STRENGTH + tokens
-    new_word = (WORD_STRENGTH + WORD_DISCOUNT * tables) / whole
+            guests = np.maximum(1, np.rint(batch["guests"].to_numpy()))
+            rng = np.random.default_rng([seed, int(np.bitwise_xor.reduce(batch["code"].to_numpy())) & 0xFFFFFFFF])
+            opening = (WORD_STRENGTH + WORD_DISCOUNT * distinct) * batch["spelled"].to_numpy()
+            ordered = sum(seat(guests, opening, WORD_DISCOUNT, rng) for _ in range(SAMPLES)) / SAMPLES
+            columns = [*(batch[x] for x in ("code", "n", "spelled", "tables")), pa.array(guests), pa.array(ordered)]
+            yield pa.RecordBatch.from_arrays(columns, ["code", "n", "spelled", "tables", "guests", "ordered"])
+
+    edge = spark.range(int(documents > 0)).select(
+        F.lit(_EDGE).cast("long").alias("code"), F.lit(documents).cast("long").alias("n"), F.lit(0.0).alias("spelled")
+    )
+    words = counted.mapInArrow(spell, "code long, n long, spelled double").unionAll(edge).join(_tables_by_word(pairs), "code")
+    kind = "code long, n long, spelled double, tables double, guests double, ordered double"
+    seated = stored(words.mapInArrow(seatings, kind), "word-seatings")
+    guests, ordered = (x or 0 for x in seated.agg(F.sum("guests"), F.sum("ordered")).first())
+    whole = WORD_STRENGTH + guests
+    new_word = (WORD_STRENGTH + WORD_DISCOUNT * ordered) / whole
     # The predictive probability is linear in the tables, so their mean gives its mean.
-    prob = (F.col("n") - WORD_DISCOUNT * F.col("tables")) / whole + new_word * F.col("spelled")
-    words = seated.select("hash", "n", prob.alias("prob"))
-    end = max(documents - WORD_DISCOUNT, WORD_DISCOUNT) / whole
-    return WordModel(words, spelling, documents, tokens, distinct, new_word, end)
+    prob = (F.col("guests") - WORD_DISCOUNT * F.col("ordered")) / whole + new_word * F.col("spelled")
+    known = seated.select("code", "n", "tables", prob.alias("prob"))
+    frequent = known.where("code >= 0").toArrow().sort_by("code")
+    frequent = np.stack([frequent[x].to_numpy().astype(np.float64) for x in ("n", "prob", "tables")])
+
+    def bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code = batch["code"].to_numpy()
+            at = bucket_of(code, code, buckets)
+            order = np.argsort(at, kind="stable")
+            columns = {"second": code, **{x: batch[x].to_numpy() for x in ("n", "tables", "prob")}}
+            rows = [{"bucket": b} | {k: pack(x[order[part]]) for k, x in columns.items()} for b, part in _runs(at[order])]
+            yield pa.RecordBatch.from_pylist(rows, _schema(_TABLE))
+
+    rare = known.where("code < 0").withColumn("tables", F.col("tables").cast("float")).mapInArrow(bucket, _TABLE)
+    table = pairs.unionAll(stored(rare, "rare-words"))
+    return WordModel(table, frequent, codes, spelling, buckets, documents, tokens, distinct, new_word)
+
+
+def _schema(columns: str) -> pa.Schema:
+    kinds = {"int": pa.int32(), "binary": pa.binary(), "string": pa.string()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in columns.split(", "))])
+
+
+def look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
+    """Answers to a bucket's questions: what pairs get from their own restaurant, and rare words' figures."""
+    is_pair = table["first"].is_valid()
+    pairs, words = table.filter(is_pair), table.filter(pa.compute.invert(is_pair))
+    keys = pair_keys(unpack_all(pairs["first"], np.int64), unpack_all(pairs["second"], np.int64))
+    order = np.argsort(keys)
+    mass = unpack_all(pairs["n"], np.int64) - PAIR_DISCOUNT * unpack_all(pairs["tables"], np.float32)
+    keys, mass = keys[order], mass[order].astype(np.float32)
+    codes = unpack_all(words["second"], np.int64)
+    order = np.argsort(codes)
+    figures = [unpack_all(words[x], kind)[order] for x, kind in (("n", np.int64), ("prob", np.float64), ("tables", np.float32))]
+    codes, rows = codes[order], []
+    for row in asked.to_pylist():
+        first, second, rare = (unpack(row[x], np.int64) for x in ("first", "second", "rare"))
+        found = find(keys, mass, pair_keys(first, second), 0.0).astype(np.float32)
+        of_words = np.concatenate([find(codes, x, rare, 0.0) for x in figures]).astype(np.float64)
+        rows.append({"chunk": row["chunk"], "bucket": row["bucket"], "mass": pack(found), "words": pack(of_words)})
+    return pa.Table.from_pylist(rows, _schema(_ANSWER))
+
+
+_ANSWER = "chunk string, bucket int, mass binary, words binary"
 
 
 @dataclass
 class Repeats:
-    """For each word of a slice: is it new to its text, how often it came before, and the odds of a new table."""
+    """For each word of a chunk: is it new to its text, how often it came before, and the odds of a new table."""
 
     new: np.ndarray
     before: np.ndarray
-    count: np.ndarray
     open_table: np.ndarray
     length: np.ndarray
 
 
-def find_repeats(hashes: np.ndarray, doc: np.ndarray, counts: np.ndarray) -> Repeats:
-    key = hashes ^ mix(doc.astype(np.uint64) + np.uint64(1))
+def find_repeats(words: np.ndarray, sizes: np.ndarray) -> Repeats:
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    key = doc << 32 | words
     order = np.argsort(key, kind="stable")
-    starts = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1]))) if len(key) else order
-    sizes = np.diff(np.append(starts, len(key)))
-    before, count = np.empty(len(key), np.int64), np.empty(len(key), np.int64)
-    before[order] = np.arange(len(key)) - np.repeat(starts, sizes)
-    count[order] = np.repeat(sizes, sizes)
+    starts = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1])))
+    before = np.empty(len(key), np.int64)
+    before[order] = np.arange(len(key)) - np.repeat(starts, np.diff(np.append(starts, len(key))))
     new = before == 0
-    firsts = np.cumsum(counts) - counts
+    firsts = np.cumsum(sizes) - sizes
     seen = np.concatenate(([0], np.cumsum(new)))
     distinct = seen[:-1] - seen[firsts[doc]]
     length = np.arange(len(key)) - firsts[doc]
-    return Repeats(new, before, count, TEXT_STRENGTH + TEXT_DISCOUNT * distinct, TEXT_STRENGTH + length)
+    return Repeats(new, before, TEXT_STRENGTH + TEXT_DISCOUNT * distinct, TEXT_STRENGTH + length)
 
 
 def score_texts(
@@ -282,67 +514,82 @@ def score_texts(
     model's).  A null or empty text is its end token alone.  Repeated rows
     get equal scores; an empty table gives no rows.
     """
-    frequent = model.words.orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).toArrow().sort_by("hash")
-    table = [frequent["hash"].to_numpy(), np.log10(frequent["n"].to_numpy() + 0.1), np.log10(frequent["prob"].to_numpy())]
-    shared = docs.sparkSession.sparkContext.broadcast((table, model.spelling))
+    shared = docs.sparkSession.sparkContext.broadcast((model.codes, model.spelling, model.frequent))
+    buckets, new_word = model.buckets, model.new_word
     log_all = float(np.log10(model.tokens + 0.1 * (model.distinct + 1)))
-    log_new = float(np.log10(model.new_word))
-
-    def frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, log_count, log_prob), spelling = shared.value
-        known = np.append(known, np.iinfo(np.int64).max)
-        log_count, log_prob = np.append(log_count, 0.0), np.append(log_prob, 0.0)
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                words = find_words(part)
-                hashes = span_hash(running_hash(part.data), words.starts, words.ends).view(np.int64)
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hit = known[at] == hashes
-                docs_hit, n = words.doc[hit], len(part)
-                text = find_repeats(hashes.view(np.uint64), words.doc, words.counts)
-                # A word that is looked up later owes its first use to the corpus and repeats to the text alone.
-                corpus = np.where(hit, 10.0 ** log_prob[at], text.new)
-                seated = np.where(text.new, 0, text.before - TEXT_DISCOUNT)
-                probs = np.log10((seated + text.open_table * corpus) / text.length)
-                distinct = np.bincount(words.doc[text.new], minlength=n)
-                last = (TEXT_STRENGTH + TEXT_DISCOUNT * distinct) / (TEXT_STRENGTH + words.counts)
-                rare = np.flatnonzero(~hit & text.new)
-                spelled = take_spans(part.data, words.starts[rare], words.ends[rare])
-                bounds = pa.array(np.searchsorted(words.doc[rare], np.arange(n + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["id"].slice(part.first, n),
-                        batch["row"].slice(part.first, n),
-                        pa.array(words.counts.astype(np.int64)),
-                        pa.array(np.bincount(docs_hit, minlength=n)),
-                        pa.array(np.bincount(docs_hit, log_count[at[hit]], n)),
-                        pa.array(np.bincount(words.doc, probs, n) + np.log10(last)),
-                        pa.ListArray.from_arrays(bounds, pa.array(hashes[rare])),
-                        pa.ListArray.from_arrays(bounds, pa.array(text.count[rare].astype(np.int32))),
-                        pa.ListArray.from_arrays(bounds, pa.array(spelling.score(spelled).astype(np.float32))),
-                    ],
-                    ["id", "row", "words", "known", "counts", "probs", "rare", "times", "spelled"],
-                )
-
-    texts = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    columns = "words long, known long, counts double, probs double, rare array<long>, times array<int>, spelled array<float>"
-    scored = stored(texts.mapInArrow(frequent_words, f"id {kind}, row long, {columns}"), "text-scores")
-    rare = scored.select("row", F.inline(F.arrays_zip("rare", "times", "spelled"))).withColumnRenamed("rare", "hash")
-    looked_up = rare.join(model.words, "hash", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more_counts"),
-        F.sum(F.coalesce(F.log10("prob"), F.col("spelled") + log_new)).alias("more_probs"),
+    asked = "chunk string, bucket int, first binary, second binary, rare binary"
+    packed = "sizes binary, vocabulary binary, words binary, spelled binary"
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, spelling, _ = shared.value
+        for chunk in read_chunks(batches, codes, spelling):
+            name, pairs = uuid.uuid4().hex, find_pairs(chunk.vocabulary, chunk.words, buckets)
+            rare, at = _rare_words(chunk.vocabulary, buckets)
+            by_pair, by_word = dict(_runs(pairs.bucket)), dict(_runs(at))
+            none, rows = slice(0, 0), []
+            for b in sorted(by_pair.keys() | by_word.keys()):
+                of_pairs = by_pair.get(b, none)
+                parts = pairs.first[of_pairs], pairs.second[of_pairs], rare[by_word.get(b, none)]
+                rows.append((name, b, *map(pack, parts)))
+            n = len(rows)
+            ids = pa.ListArray.from_arrays(pa.array([*[0] * (n + 1), len(chunk.ids)], pa.int32()), chunk.ids)
+            own = [chunk.sizes, chunk.vocabulary, chunk.words.astype(np.int32), chunk.spelled]
+            columns = [pa.array([*x, None], f.type) for x, f in zip(zip(*rows), _schema(asked), strict=True)]
+            columns[0] = pa.array([name] * (n + 1))
+            columns += [ids, *(pa.array([*[None] * n, pack(x)], pa.binary()) for x in own)]
+            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in f"{asked}, ids list, {packed}".split(", ")])
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        frequent = shared.value[2]
+        row = {x: chunk[x][0].as_py() for x in ("sizes", "vocabulary", "words", "spelled")}
+        sizes, vocabulary = unpack(row["sizes"], np.int64), unpack(row["vocabulary"], np.int64)
+        words = unpack(row["words"], np.int32).astype(np.int64)
+        answers = answers.sort_by("bucket")
+        pairs = find_pairs(vocabulary, words, buckets)
+        mass = unpack_all(answers["mass"], np.float32)[pairs.place]
+        rare, _ = _rare_words(vocabulary, buckets)
+        found = [unpack(x, np.float64).reshape(3, -1) for x in answers["words"].to_pylist()]
+        figures = np.zeros((3, len(vocabulary)))
+        figures[:, np.searchsorted(vocabulary, rare)] = np.concatenate(found, 1)
+        coded = vocabulary >= 0
+        if frequent.shape[1]:
+            figures[:, coded] = frequent[:, vocabulary[coded]]
+        n, prob, tables = figures
+        unseen = np.flatnonzero(~coded & (n == 0))
+        prob[unseen] = new_word * 10.0 ** unpack(row["spelled"], np.float64)[unseen]
+        prob[coded & (n == 0)] = new_word
+        before = np.concatenate(([np.searchsorted(vocabulary, _EDGE)], words[:-1]))
+        opening = PAIR_STRENGTH + PAIR_DISCOUNT * tables
+        follows = (mass + opening[before] * prob[words]) / (PAIR_STRENGTH + n[before])
+        text = find_repeats(words, sizes)
+        seated = np.where(text.new, 0, text.before - TEXT_DISCOUNT)
+        logs = np.log10((seated + text.open_table * follows) / text.length)
+        starts = np.cumsum(sizes) - sizes
+        known = np.add.reduceat((n > 0)[words].astype(np.int64), starts)
+        base = np.add.reduceat(np.log10(n + 0.1)[words], starts) - sizes * log_all
+        ids = chunk["ids"].combine_chunks().flatten()
+        return pa.table({"id": ids, "n_tokens": sizes, "n_known": known, "base_score": base, "score": np.add.reduceat(logs, starts)})
+
+    chunks = stored(texts.mapInArrow(ask, f"{asked}, ids array<{kind}>, {packed}"), "text-chunks")
+    questions = chunks.where("bucket is not null").select("chunk", "bucket", "first", "second", "rare")
+    answers = questions.groupBy("bucket").cogroup(model.table.groupBy("bucket")).applyInArrow(
+        lambda asked, table: look_up(asked, table) if len(asked) else _schema(_ANSWER).empty_table(), _ANSWER
     )
-    more = {c: F.coalesce(c, F.lit(0)) for c in ("more_known", "more_counts", "more_probs")}
-    end_count = float(np.log10(model.documents + 0.1))
-    return scored.join(looked_up, "row", "left").select(
-        F.col("id").alias(id_column),
-        (F.col("words") + 1).alias("n_tokens"),
-        (F.col("known") + more["more_known"] + int(model.documents > 0)).alias("n_known"),
-        (F.col("counts") + more["more_counts"] + end_count - (F.col("words") + 1) * log_all).alias("base_score"),
-        (F.col("probs") + more["more_probs"] + float(np.log10(model.end))).alias("score"),
+    own = chunks.where("bucket is null").select("chunk", "ids", "sizes", "vocabulary", "words", "spelled")
+    scored = own.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        score, f"id {kind}, n_tokens long, n_known long, base_score double, score double"
     )
+    return scored.withColumnRenamed("id", id_column)
+
+
+def _rare_words(vocabulary: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words without a short code, ordered by bucket, and their buckets."""
+    rare = vocabulary[vocabulary < 0]
+    bucket = bucket_of(rare, rare, buckets)
+    order = np.argsort(bucket, kind="stable")
+    return rare[order], bucket[order]
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm import language_id, pieces, repeated_spans, toxicity, warc
+from daybook.llm import language_id, pieces, repeated_spans, toxicity, warc, word_model
 from daybook.llm.arrays import find_words, text_slices
 from daybook.llm.components import connected_components
 from daybook.llm.exact_dedup import exact_duplicates
@@ -154,6 +154,29 @@ def test_word_model_counts_and_prefers_what_it_saw(docs, nothing):
     assert score_texts(nothing, fit_words(nothing)).count() == 0
 
 
+def test_word_order_counts(spark, monkeypatch):
+    """Made-up texts in which each word has one successor; shuffled, they are less likely."""
+    monkeypatch.setattr(word_model, "FREQUENT_WORDS", 6)
+    monkeypatch.setattr(word_model, "SPREAD_WORDS", 2)
+    monkeypatch.setattr(word_model, "BUCKET_WORDS", 100)
+    rows = [(i, " ".join(WORDS[(i + k) % 12] for k in range(12))) for i in range(60)]
+    model = fit_words(spark.createDataFrame(rows, "doc_id long, text string"))
+    asked = [(1, " ".join(WORDS)), (2, " ".join(WORDS[::-1]))]
+    scores = {r["doc_id"]: r for r in score_texts(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
+    assert scores[1]["n_known"] == scores[2]["n_known"] == 13
+    assert scores[1]["score"] > scores[2]["score"] + 3
+
+
+def test_spelling_knows_every_letter_context():
+    """Each of 20,000 contexts of three bytes has a next byte of its own."""
+    context = np.arange(20_000) * 97 + (1 << 21)
+    following = context * 31 % 251
+    spelling = word_model.fit_spelling(context << 8 | following, np.full(len(context), 50))
+    assert (spelling.next_byte(context << 8 | following) > 0.9).all()
+    total = sum(spelling.next_byte(context[:50] << 8 | byte) for byte in range(256))
+    assert np.allclose(total, 1)
+
+
 def test_languages_and_texts_without_letters(spark, nothing):
     kinds = {"aa": "bada gado", "bb": "xyst wyrm"}
     rows = [(i, lang, " ".join(RNG.sample(text.split() * 9, 9))) for i in range(60) for lang, text in kinds.items()]
