@@ -6,14 +6,14 @@ go on, with the columns of ``documents``; the last one returns encoded texts.
 ``run`` writes every stage's result to the shared working folder and reads it
 back for the next.
 
-Null texts count as empty and pass the filters.  Documents are told apart by
-``doc_id``: rows that share one are dropped or repeated together, and rows
-without one are never dropped.  An empty table passes through all stages.
+Null texts count as empty.  Each stage gives every row a key of its own and
+decides by that key, so rows whose ``doc_id`` is null or repeated are treated
+like all others.  An empty table passes through all stages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.exact_dedup import exact_duplicates
@@ -24,32 +24,54 @@ from daybook.llm.tables import read_table, stored
 from daybook.llm.toxicity import fit_toxicity, score_toxicity
 
 
-def _without(docs: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
-    """``docs`` less the ids in ``dropped``, which are stored first so that Spark knows how few they are."""
-    return docs.join(stored(dropped.select("doc_id"), purpose), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, stored so that every later read finds the same keys."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _without(rows: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` less the keys in ``dropped``, which are stored first so that Spark knows how few they are."""
+    return rows.join(stored(dropped.select("_row"), purpose), "_row", "left_anti").drop("_row")
+
+
+def _all_but_one(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """Keys of the members of each ``_group`` other than the row that ``chosen`` picks."""
+    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "copy-members")
+    kept = members.groupBy("_group").agg(chosen.alias("_kept")).select(F.col("_kept._row").alias("_row"))
+    return members.join(kept, "_row", "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not, as learned from ``labels``."""
-    scores = score_toxicity(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
-    return _without(docs, scores.where("score >= 0.5"), "toxic-documents")
+    rows = _keyed(docs)
+    scores = score_toxicity(rows, fit_toxicity(rows, read_table(spark, sf_dir, "labels")), "_row")
+    return _without(rows, scores.where("score >= 0.5"), "toxic-documents")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of those with equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"), "copied-documents")
+    rows = _keyed(docs)
+    groups = exact_duplicates(rows, "_row").where("group_size > 1").select("_row", F.col("keep_id").alias("_group"))
+    return _without(rows, _all_but_one(rows, groups, F.max(F.struct("doc_id", "_row"))), "copied-documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"), "near-copies")
+    """Keep the document with the smallest id of each group of near duplicates; a null id comes last."""
+    rows = _keyed(docs)
+    found = stored(near_duplicates(rows, "_row").select("_row", F.col("component_id").alias("_group")), "near-groups")
+    shared = found.where("_row != _group").select("_group").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_none"), "doc_id", "_row"))
+    return _without(rows, _all_but_one(rows, found.join(shared, "_group", "left_semi"), first), "near-copies")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source reaches its share of words."""
-    mixed = mix_sources(docs, word_count(), plain_text_share()).groupBy("doc_id").agg(F.max("repeats").alias("_repeats"))
-    taken = docs.join(mixed.where("_repeats > 0"), "doc_id")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_repeats"))).select(docs.columns)
+    rows = _keyed(docs)
+    # Rows without an id are drawn by their texts, since a rerun may give them other keys.
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.col("doc_id"))
+    mixed = mix_sources(rows, word_count(), plain_text_share(), "_row", draw_by=draw)
+    taken = rows.join(mixed.where("repeats > 0").select("_row", "repeats"), "_row")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

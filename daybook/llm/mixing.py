@@ -54,17 +54,19 @@ def mix_sources(
     weights: tuple[float, ...] = WEIGHTS,
     epochs: int = MAX_EPOCHS,
     seed: int = 0,
+    draw_by: Column | None = None,
 ) -> DataFrame:
     """How much of each document the mix takes.
 
     Returns ``id_column``, ``size``, ``source_size``, ``target`` (the
     source's), ``repeats`` and ``taken`` (size times repeats).  ``quality``
-    is above 0; the keys come from a hash of the id and ``seed``, so a rerun
-    takes the same documents.  A null source is a source.  Sources without words take
+    is above 0; the keys come from a hash of ``draw_by``, or else the id, and
+    ``seed``, so a rerun takes the same documents.  A null source is a source.  Sources without words take
     nothing.  Rows that repeat an id are
     sampled one by one.  An empty table gives no rows.
     """
-    uniform = (F.xxhash64(F.col(id_column), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
+    drawn = F.col(id_column) if draw_by is None else draw_by
+    uniform = (F.xxhash64(drawn, F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
     rows = stored(
         docs.select(
             F.col(id_column).alias("id"),

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from daybook.llm import language_id, pieces, repeated_spans, toxicity, warc, word_model
 from daybook.llm.arrays import find_words, text_slices
 from daybook.llm.components import connected_components
@@ -143,6 +144,30 @@ def test_mix_meets_its_targets(spark, nothing):
     assert mix_sources(nothing, word_count(), F.lit(1.0)).count() == 0
 
 
+def test_pipeline_treats_rows_with_null_and_repeated_ids_like_others(spark, tmp_path):
+    """Made-up texts: those with "hurl" are labelled toxic."""
+    schema = "doc_id long, text string, source string"
+    known = [(100 + i, f"{prose(20)} {'hurl' if i % 3 == 0 else 'calm'}", "a") for i in range(90)]
+    labels = spark.createDataFrame([(100 + i, i % 3 == 0) for i in range(90)], "doc_id long, toxic boolean")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    def left(stage, rows):
+        found = stage(spark, spark.createDataFrame(rows, schema), str(tmp_path))
+        assert found.columns == ["doc_id", "text", "source"]
+        return sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str)
+
+    clean, toxic = f"{prose(20)} calm", f"{prose(20)} hurl"
+    kept = left(corpus_pipeline.drop_toxic, [*known, (7, clean, "a"), (7, toxic, "a"), (None, clean, "a"), (None, toxic, "a")])
+    assert [x for x in kept if x[0] in (7, None)] == [(7, clean), (None, clean)]
+    one, other = prose(60), prose(60)
+    rows = [(7, one, "a"), (7, one, "a"), (9, one, "a"), (9, other, "a"), (None, other, "a"), (None, clean, "a"), (None, clean, "a")]
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        first = 9 if stage is corpus_pipeline.drop_copies else 7
+        assert left(stage, rows) == sorted([(first, one), (9, other), (None, clean)], key=str)
+    rows = [(None, one, "a"), (None, other, "a"), (7, clean, "a"), (7, toxic, "a")]
+    assert left(corpus_pipeline.mix, rows) == sorted([x[:2] for x in rows], key=str)
+
+
 def test_word_model_counts_and_prefers_what_it_saw(docs, nothing):
     model = fit_words(docs)
     rows = {r["doc_id"]: r for r in score_texts(docs, model).collect()}
