@@ -2,7 +2,8 @@
 
 A feed folder holds one Parquet table per name: ``report_lines`` (one row
 per data line of a delivered CSV file, every field as text),
-``report_files`` (the file registry), ``run_requests`` (requests to run the
+``report_files`` (the file registry), ``revised_lines`` and
+``revised_files`` (the same for corrected files), ``run_requests`` (requests to run the
 daily job), and the dimensions stored by earlier loads, ``region_registry``
 and ``date_registry``.  The functions here derive bronze, silver and gold
 rows from it lazily; nothing is collected and nothing is written.
@@ -20,7 +21,15 @@ from daybook.operators.ingest import bronze_rows, file_status
 from daybook.operators.star import build_facts, date_dim_merge, region_dim_merge
 from daybook.sources.lines import typed_table
 
-FEED_TABLES = ("report_lines", "report_files", "run_requests", "region_registry", "date_registry")
+FEED_TABLES = (
+    "report_lines",
+    "report_files",
+    "revised_lines",
+    "revised_files",
+    "run_requests",
+    "region_registry",
+    "date_registry",
+)
 
 
 @dataclass
@@ -41,6 +50,14 @@ class Feed:
     def files(self) -> DataFrame:
         return self.table("report_files")
 
+    @cached_property
+    def revised_lines(self) -> DataFrame:
+        return self.table("revised_lines")
+
+    @cached_property
+    def revised_files(self) -> DataFrame:
+        return self.table("revised_files")
+
     @cached_property
     def requests(self) -> DataFrame:
         return self.table("run_requests")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A daily file is named MM-DD-YYYY.csv, month first, nothing before or after.
 FILE_NAME_PATTERN = r"^([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv\z"
 FILE_DATE_FORMAT = "MM-dd-yyyy"
+# A corrected file adds its version, 1 to 999, to the name of the day it corrects.
+REVISED_NAME_PATTERN = r"^([0-9]{2}-[0-9]{2}-[0-9]{4})_v([1-9][0-9]{0,2})\.csv\z"
 
 
 def file_name_date(file_name: Column, date_format: str = FILE_DATE_FORMAT) -> Column:
@@ -20,6 +22,17 @@ def file_name_date(file_name: Column, date_format: str = FILE_DATE_FORMAT) -> Co
     return F.when(stem != "", F.try_to_date(stem, date_format))
 
 
+def revised_name_date(file_name: Column, date_format: str = FILE_DATE_FORMAT) -> Column:
+    """The business date that a corrected file's name carries, or NULL if the name is invalid."""
+    stem = F.regexp_extract(file_name, REVISED_NAME_PATTERN, 1)
+    return F.when(stem != "", F.try_to_date(stem, date_format))
+
+
+def revised_name_version(file_name: Column) -> Column:
+    """The version in a corrected file's name, or NULL if it has none."""
+    return F.regexp_extract(file_name, REVISED_NAME_PATTERN, 2).try_cast("int")
+
+
 def date_key(date: Column) -> Column:
     """The integer ``YYYYMMDD`` of a date."""
     return (F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)).cast("int")

@@ -81,9 +81,3 @@ def drop_negative_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep a row only when every listed column is ``>= 0`` (zero passes)."""
     cols = require_columns(df, columns)
     return df.where(all_of(non_negative(df, c) for c in cols))
-
-
-def trim_names(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Remove outer white space from the values of text columns."""
-    cols = require_columns(df, columns)
-    return df.withColumns({c: strip_outer_space(F.col(c)) for c in cols})

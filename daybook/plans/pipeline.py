@@ -23,11 +23,10 @@ from daybook.functions.calendar import FILE_DATE_FORMAT, calendar_columns, date_
 from daybook.operators.cleanse import cleanse, cleanse_rejects, kept_condition
 from daybook.operators.star import build_facts, new_regions, stored_fact_rows
 from daybook.schemas import GOLD_NAME_LIMITS
-from daybook.session import stored
 from daybook.sources.landing import read_files
 from daybook.sources.lines import too_long, typed_table
 from daybook.sources.registry import header_ok
-from daybook.sources.warehouse import TABLES, Warehouse
+from daybook.sources.warehouse import TABLES, LoadRefused, Warehouse
 
 
 class LineSource:
@@ -76,10 +75,11 @@ class LandingLines(LineSource):
 
 @dataclass
 class DateCounts:
-    """Rows of one business date: read from its files, and kept by cleansing."""
+    """Rows of one business date: read from its files, kept by cleansing, and added as facts."""
 
     read: int = 0
     kept: int = 0
+    facts: int = 0
 
 
 @dataclass
@@ -108,10 +108,6 @@ class RunReport:
         return any(f["reason"] is None for f in self.files)
 
 
-class LoadRefused(RuntimeError):
-    """A check found violations, so nothing was written by the refused stage."""
-
-
 def _dates_filter(column: str, dates: Iterable[dt.date]):
     return F.col(column).isin([F.lit(d) for d in dates])
 
@@ -163,9 +159,7 @@ def ingest_bronze(
     if any(day.read for day in report.by_date.values()):
         rows = typed.where(F.col("file_name").isin(loaded)).drop("file_name", "bad_value")
         report.bronze_rows = wh.replace_partitions(rows, "bronze")
-    for day in report.dates:
-        if not report.by_date[day].read:
-            wh.empty_partition("bronze", day)
+    wh.empty_partitions("bronze", [day for day in report.dates if not report.by_date[day].read])
     log = [f | {"rows_written": f["lines"] if f["reason"] is None else 0} for f in report.files]
     schema = TABLES["file_log"][0]
     verdicts = wh.spark.createDataFrame([[f[c] for c in schema.fieldNames()] for f in log], schema)
@@ -185,57 +179,44 @@ def cleanse_silver(wh: Warehouse, dates: list[dt.date], report: RunReport) -> No
     removed = {d: report.by_date[d].read - n for d, n in kept.items()}
     if any(removed.values()):
         wh.replace_partitions(cleanse_rejects(bronze), "cleanse_rejects", clustered=True)
-    for day in dates:
-        if not kept[day]:
-            wh.empty_partition("silver", day)
-        if not removed[day]:
-            wh.empty_partition("cleanse_rejects", day)
-
-
-def refuse_bad_regions(regions: DataFrame) -> None:
-    """Raise ``LoadRefused`` if new region rows break a rule of their table."""
-    too_long_names = reduce(or_, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in GOLD_NAME_LIMITS])
-    found = regions.agg(
-        F.count_if(F.col("country_region").isNull() | F.col("region_key").isNull()).alias("missing names or keys"),
-        F.count_if(too_long_names).alias("names over the length limit"),
-        (F.count(F.lit(1)) - F.count_distinct("region_key")).alias("repeated keys"),
-    ).first()
-    broken = [f"{n} {what}" for what, n in found.asDict().items() if n]
-    if broken:
-        raise LoadRefused(f"new regions refused, nothing written: {', '.join(broken)}")
+    wh.empty_partitions("silver", [day for day in dates if not kept[day]])
+    wh.empty_partitions("cleanse_rejects", [day for day in dates if not removed[day]])
 
 
 def load_gold(wh: Warehouse, dates: list[dt.date], report: RunReport, facts: bool = True) -> None:
     """Add new dates and regions, then replace the fact partitions of ``dates``.
 
-    The new dimension rows are planned and checked before anything is
-    written.  Every fact's region is then either stored or among them.
-    Without ``facts`` only the dimensions are loaded.
+    New regions must have names and keys that fit their table, and every fact
+    must find its region and its date; one row that breaks a rule refuses the
+    load before anything of it can be seen.  Without ``facts`` only the
+    dimensions are loaded.
     """
     if not dates:
         return
     silver = wh.read_partitions("silver", dates)
-    regions = stored(new_regions(silver, wh.read("region_dim")), "new-regions")
-    any_new = not regions.isEmpty()
-    if any_new:
-        refuse_bad_regions(regions)
     filled = [d for d in dates if report.by_date[d].kept]
-    known = wh.read("date_dim").where(F.col("date_key").isin([date_key_of(d) for d in filled]))
-    known = {r["date_key"] for r in known.select("date_key").collect()}
-    fresh = [(d,) for d in filled if date_key_of(d) not in known]
-    if fresh:
-        rows = wh.spark.createDataFrame(fresh, "full_date date").coalesce(1)
-        wh.append(rows.select(*calendar_columns(F.col("full_date"))), "date_dim")
-    report.new_dates = len(fresh)
-    report.new_regions = wh.append(regions, "region_dim") if any_new else 0
-    if not facts:
-        return
-    if filled:
-        named = build_facts(silver, wh.read("region_dim"), assign_new_keys=False)
-        report.fact_rows = wh.replace_partitions(stored_fact_rows(named), "fact", clustered=True)
-    for day in dates:
-        if not report.by_date[day].kept:
-            wh.empty_partition("fact", date_key_of(day))
+    with wh.change():
+        known = wh.read("date_dim").where(F.col("date_key").isin([date_key_of(d) for d in filled]))
+        known = {r["date_key"] for r in known.select("date_key").collect()}
+        fresh = [(d,) for d in filled if date_key_of(d) not in known]
+        if fresh:
+            rows = wh.spark.createDataFrame(fresh, "full_date date").coalesce(1)
+            wh.append(rows.select(*calendar_columns(F.col("full_date"))), "date_dim")
+        report.new_dates = len(fresh)
+        too_long_names = reduce(or_, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in GOLD_NAME_LIMITS])
+        missing = F.col("country_region").isNull() | F.col("region_key").isNull()
+        rules = {"missing names or keys": missing, "names over the length limit": too_long_names}
+        report.new_regions = wh.append(new_regions(silver, wh.read("region_dim")), "region_dim", rules) if filled else 0
+        if not facts:
+            return
+        if filled:
+            named = build_facts(silver, wh.read("region_dim"), assign_new_keys=False)
+            keys = [date_key_of(d) for d in filled]
+            rules = {"facts without a region": F.col("region_key").isNull(), "facts without a date": ~F.col("date_key").isin(keys)}
+            report.fact_rows = wh.replace_partitions(stored_fact_rows(named), "fact", clustered=True, rules=rules)
+        for day in filled:
+            report.by_date[day].facts = report.by_date[day].kept
+        wh.empty_partitions("fact", [date_key_of(day) for day in dates if not report.by_date[day].kept])
 
 
 def batch_audit(wh: Warehouse, dates: list[dt.date]) -> dict:
@@ -253,12 +234,16 @@ def run_dates(
     dates: Iterable[dt.date] | None,
     audit: bool = True,
 ) -> RunReport:
-    """Bronze, silver and gold for the given dates, in that order, then the audit."""
-    report = ingest_bronze(wh, registry, source, dates)
-    cleanse_silver(wh, report.dates, report)
-    load_gold(wh, report.dates, report)
-    if audit:
-        report.audit = batch_audit(wh, report.dates)
+    """Bronze, silver and gold for the given dates, in that order, then the audit.
+
+    Readers see all tables change together once everything is written.
+    """
+    with wh.change():
+        report = ingest_bronze(wh, registry, source, dates)
+        cleanse_silver(wh, report.dates, report)
+        load_gold(wh, report.dates, report)
+        if audit:
+            report.audit = batch_audit(wh, report.dates)
     return report
 
 

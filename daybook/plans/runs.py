@@ -37,7 +37,6 @@ from daybook.sources.warehouse import Warehouse
 def new_warehouse(spark: SparkSession, feed: Feed, purpose: str) -> Warehouse:
     """A fresh warehouse whose dimensions start as the feed's stored ones."""
     wh = Warehouse(spark, scratch_folder(spark, purpose))
-    wh.create_layers()
     wh.seed_dimensions(feed.region_registry, feed.date_registry)
     return wh
 

@@ -158,7 +158,6 @@ REGION_DIM_SCHEMA = T.StructType(
     ]
 )
 REGION_DIM_COLUMNS = tuple(f.name for f in REGION_DIM_SCHEMA.fields)
-REGION_NATURAL_KEY = ("country_region", "province_state")
 
 # Stored fact table: measures and the two dimension keys.
 FACT_SCHEMA = T.StructType(

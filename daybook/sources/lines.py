@@ -27,21 +27,24 @@ from daybook.schemas import (
 )
 
 
-def null_tokens(lines: DataFrame) -> DataFrame:
-    """NULL every report field whose whole text is a missing-value token."""
+def null_tokens(lines: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """NULL every report field whose whole text is a missing-value token; ``carried`` columns stay."""
     return lines.select(
+        *carried,
         "file_name",
         *[null_missing_tokens(F.col(c)).alias(c) for c in REPORT_FIELDS],
     )
 
 
-def conform_lines(lines: DataFrame, date_format: str = FILE_DATE_FORMAT) -> DataFrame:
+def conform_lines(
+    lines: DataFrame, date_format: str = FILE_DATE_FORMAT, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Type raw lines into bronze columns and flag unreadable values.
 
     Output columns: ``file_name``, the bronze columns (``ingested_at`` is the
     date the file name carries, NULL for an invalid name) and ``bad_value``,
     true when some present field could not be typed; such a field is NULL.
-    Text fields keep their text unchanged.
+    Text fields keep their text unchanged, and ``carried`` columns come first.
 
     The work is split into three projections (tokens, typed values, flags)
     so that each field is parsed once and each generated method stays small.
@@ -49,8 +52,9 @@ def conform_lines(lines: DataFrame, date_format: str = FILE_DATE_FORMAT) -> Data
     parsers = {"fips": parse_fips, "last_update": parse_timestamp}
     parsers.update({c: parse_count for c in COUNT_FIELDS})
     parsers.update({c: parse_double for c in DOUBLE_FIELDS})
-    texts = null_tokens(lines)
+    texts = null_tokens(lines, carried)
     typed = texts.select(
+        *carried,
         "file_name",
         *[F.col(c) for c in TEXT_FIELDS],
         *[F.col(c).alias(f"_text_{c}") for c in parsers],
@@ -59,6 +63,7 @@ def conform_lines(lines: DataFrame, date_format: str = FILE_DATE_FORMAT) -> Data
     )
     flags = [bad_value(F.col(f"_text_{c}"), F.col(c)) for c in parsers]
     return typed.select(
+        *carried,
         "file_name",
         *BRONZE_COLUMNS,
         reduce(lambda a, b: a | b, flags).alias("bad_value"),

@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import FILE_DATE_FORMAT, file_name_date
+from daybook.functions.calendar import (
+    FILE_DATE_FORMAT,
+    file_name_date,
+    revised_name_date,
+    revised_name_version,
+)
 from daybook.functions.text import strip_outer_space
 from daybook.schemas import REPORT_FIELDS
 
@@ -63,3 +68,25 @@ def header_ok(header_line: Column) -> Column:
     names = F.split(header_line, ",", -1)
     known = F.forall(names, lambda name: F.lower(strip_outer_space(name)).isin(list(REPORT_FIELDS)))
     return F.coalesce(known, F.lit(True))
+
+
+def deliveries(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """First files and corrected files as one registry, with what their names say.
+
+    ``source`` is ``report`` or ``revised``.  A first file has version 0; a
+    corrected one must be named ``MM-DD-YYYY_vN.csv``.  ``file_date`` and
+    ``version`` are NULL for an invalid name.
+    """
+    name = F.col("file_name")
+    first = reports.select(F.lit("report").alias("source"), "*", file_name_date(name).alias("file_date"), F.lit(0).alias("version"))
+    later = revisions.select(
+        F.lit("revised").alias("source"), "*", revised_name_date(name).alias("file_date"), revised_name_version(name).alias("version")
+    )
+    dated = F.when(F.col("file_date").isNotNull(), F.col("version")).alias("version")
+    return first.unionByName(later).select("source", "file_name", "arrived_at", "header_line", "file_date", dated)
+
+
+def delivered_lines(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The lines of first and corrected files with their ``source``."""
+    first = reports.select(F.lit("report").alias("source"), "file_name", *REPORT_FIELDS)
+    return first.unionByName(revisions.select(F.lit("revised").alias("source"), "file_name", *REPORT_FIELDS))

@@ -1,19 +1,26 @@
-"""The warehouse: bronze, silver and gold tables as partitioned Parquet folders.
+"""The warehouse: bronze, silver and gold tables whose states change all at once.
+
+Every write puts its rows into a folder of its own.  Which folders make up
+each table is stated by a small file, the warehouse's state: per table and
+partition, the folders that hold its rows.  Publishing a new state is one
+rename, so a reader finds all tables as they were before a load or as they
+are after it, never a mixture, and a load that breaks off changes nothing.
 
 Bronze and silver are partitioned by ``ingested_at`` and the fact table by
-``date_key``; a rerun replaces the partitions of the dates it loads
-(dynamic partition overwrite), so loading a date twice never duplicates
-rows.  The dimensions are insert-only: a load appends only the rows whose
-keys are not stored yet.  Row counts come from ``Observation``s on the
-writes, so no table is scanned again to report what was written.
+``date_key``; a rerun replaces the partitions of the dates it loads, so
+loading a date twice never duplicates rows.  The dimensions are insert-only.
+One load runs at a time; readers need not wait for it.  Row counts come from
+``Observation``s on the writes, so no table is scanned again for them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +32,7 @@ from daybook.schemas import (
     REGION_DIM_SCHEMA,
     SILVER_SCHEMA,
 )
+from daybook.sources.storage import Storage
 
 FILE_LOG_SCHEMA = T.StructType(
     [
@@ -55,6 +63,28 @@ DAILY_TOTALS_SCHEMA = T.StructType(
     ]
 )
 
+# Every file that a guarded load has judged, and what became of it.
+DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("file_date", T.DateType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("kept", T.LongType()),
+    ]
+)
+
+# What each guarded load read, kept, removed and added, per business date.
+LOAD_COUNT_SCHEMA = T.StructType(
+    [T.StructField("file_date", T.DateType()), T.StructField("file_name", T.StringType())]
+    + [
+        T.StructField(name, T.LongType())
+        for name in ("rows_read", "rows_kept", "rows_removed", "dates_added", "regions_added", "facts_added")
+    ]
+)
+
 # table name -> (schema, partition column or None)
 TABLES = {
     "bronze": (BRONZE_SCHEMA, "ingested_at"),
@@ -65,87 +95,167 @@ TABLES = {
     "file_log": (FILE_LOG_SCHEMA, "file_name"),
     "daily_totals": (DAILY_TOTALS_SCHEMA, "ingested_at"),
     "cleanse_rejects": (CLEANSE_REJECT_SCHEMA, "ingested_at"),
+    "deliveries": (DELIVERY_SCHEMA, None),
+    "load_counts": (LOAD_COUNT_SCHEMA, None),
 }
 
 
-@dataclass(frozen=True)
+class LoadRefused(RuntimeError):
+    """Planned rows would break a rule of their table, so nothing was changed."""
+
+
+# One warehouse state: table -> partition folder name ("" without partitions) -> folders with its rows.
+State = dict[str, dict[str, list[str]]]
+# What no row of a write may be, by name.
+Rules = dict[str, Column]
+
+
 class Warehouse:
-    """Table locations under one root folder, with typed reads and writes."""
+    """Tables under one root folder, with typed reads and writes.
 
-    spark: SparkSession
-    root: str
+    Outside ``change`` every write is published by itself.  Within it, this
+    object sees its own writes and all other readers see the tables as they
+    were, until the block ends and everything is published together.
+    """
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._storage = Storage(spark, self.root)
+        self._planned: State | None = None
 
-    def read(self, table: str) -> DataFrame:
-        """The table with its declared schema; empty if nothing was written yet."""
-        schema, _ = TABLES[table]
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    # --- states -------------------------------------------------------------
+
+    def _states(self) -> list[str]:
+        return [name for name in self._storage.names(self.path("_states")) if name.endswith(".json")]
+
+    def state(self) -> State:
+        """The newest published state, or the planned one within ``change``."""
+        if self._planned is not None:
+            return self._planned
+        states = self._states()
+        return json.loads(self._storage.read_text(self.path(f"_states/{states[-1]}"))) if states else {}
+
+    def _publish(self, state: State) -> None:
+        states = self._states()
+        number = int(states[-1].removesuffix(".json")) + 1 if states else 1
+        written = self.path(f"_states/{uuid.uuid4().hex}.new")
+        self._storage.make_folder(self.path("_states"))
+        self._storage.write_text(written, json.dumps(state))
+        self._storage.rename(written, self.path(f"_states/{number:09d}.json"))
+
+    @contextmanager
+    def change(self) -> Iterator[None]:
+        """Publish all writes of the block together at its end, or none if it fails."""
+        if self._planned is not None:  # part of a larger change
+            yield
+            return
+        self._planned = self.state()
+        before = json.dumps(self._planned)
         try:
-            return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
-                raise
+            yield
+            if json.dumps(self._planned) != before:
+                self._publish(self._planned)
+        finally:
+            self._planned = None
+
+    def at_one_moment(self) -> Warehouse:
+        """A reader of the present state, whatever is published later."""
+        reader = Warehouse(self.spark, self.root)
+        reader._planned = self.state()
+        return reader
+
+    # --- reading ------------------------------------------------------------
+
+    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        schema, _ = TABLES[table]
+        if not folders:
             return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        return reader.parquet(*[self.path(f"{table}/{folder}") for folder in folders]).select(*schema.fieldNames())
+
+    def read(self, table: str) -> DataFrame:
+        """The table with its declared schema; empty if nothing was written yet."""
+        parts = self.state().get(table, {})
+        return self._read_folders(table, [folder for folders in parts.values() for folder in folders])
 
     def read_partitions(self, table: str, values) -> DataFrame:
-        """The rows of the given partitions, which must exist; no other folder is listed."""
-        schema, partition = TABLES[table]
-        paths = [f"{self.path(table)}/{partition}={value}" for value in values]
-        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-        return reader.parquet(*paths).select(*schema.fieldNames())
+        """The rows of the given partitions; no other folder is listed."""
+        _, partition = TABLES[table]
+        parts = self.state().get(table, {})
+        names = [f"{partition}={value}" for value in values]
+        return self._read_folders(table, [folder for name in names for folder in parts.get(name, [])])
+
+    # --- writing ------------------------------------------------------------
 
     def _conform(self, df: DataFrame, table: str) -> DataFrame:
         schema, _ = TABLES[table]
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def empty_partition(self, table: str, value) -> None:
-        """Replace one partition's rows by none."""
-        schema, partition = TABLES[table]
-        fields = [f for f in schema.fields if f.name != partition]
-        none = self.spark.createDataFrame([], T.StructType(fields))
-        none.coalesce(1).write.mode("overwrite").parquet(f"{self.path(table)}/{partition}={value}")
+    def _write(self, df: DataFrame, table: str, clustered: bool, rules: Rules | None = None) -> tuple[State, int]:
+        """Write ``df`` to a new folder; returns what a state needs to name it, and the rows written.
 
-    def replace_partitions(self, df: DataFrame, table: str, clustered: bool = False) -> int:
+        ``rules`` name conditions that no row may meet.  They are counted
+        while the rows are written, and one that is met refuses the whole
+        change before any reader can see it.
+        """
+        _, partition = TABLES[table]
+        observation = Observation()
+        counts = [F.count(F.lit(1)).alias("rows"), *[F.count_if(broken).alias(name) for name, broken in (rules or {}).items()]]
+        rows = self._conform(df, table).observe(observation, *counts)
+        rows = rows.hint("rebalance", F.col(partition)) if partition and not clustered else rows
+        load = f"load={uuid.uuid4().hex}"
+        writer = rows.write.partitionBy(partition) if partition else rows.write
+        writer.parquet(self.path(f"{table}/{load}"))
+        found = observation.get
+        broken = [f"{found[name]} {name}" for name in rules or {} if found.get(name)]
+        if broken:
+            raise LoadRefused(f"{table} refused, nothing was changed: {', '.join(broken)}")
+        count = int(found.get("rows") or 0)
+        if not partition:
+            return {table: {"": [load]}} if count else {}, count
+        names = [name for name in self._storage.names(self.path(f"{table}/{load}")) if "=" in name]
+        return {table: {name: [f"{load}/{name}"] for name in names}}, count
+
+    def empty_partitions(self, table: str, values) -> None:
+        """Leave the given partitions without rows."""
+        _, partition = TABLES[table]
+        with self.change():
+            for value in values:
+                self._planned.get(table, {}).pop(f"{partition}={value}", None)
+
+    def replace_partitions(self, df: DataFrame, table: str, clustered: bool = False, rules: Rules | None = None) -> int:
         """Write ``df``, replacing only the partitions it holds; return its rows.
 
         Rows are brought together by partition, and large partitions split,
         so that a load leaves few files.  Rows read from another layer's
         partitions are ``clustered`` already and are written without a shuffle.
+        A table without partitions is replaced as a whole.
         """
-        _, partition = TABLES[table]
-        observation = Observation()
-        rows = self._conform(df, table).observe(observation, F.count(F.lit(1)).alias("rows"))
-        rows = rows.hint("rebalance", F.col(partition)) if partition and not clustered else rows
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(self.path(table))
-        return int(observation.get["rows"])
+        with self.change():
+            written, count = self._write(df, table, clustered, rules)
+            if TABLES[table][1] is None:
+                self._planned.pop(table, None)
+            self._planned.setdefault(table, {}).update(written.get(table, {}))
+        return count
 
-    def append(self, df: DataFrame, table: str) -> int:
+    def append(self, df: DataFrame, table: str, rules: Rules | None = None) -> int:
         """Append ``df`` to the table; return the rows appended."""
-        _, partition = TABLES[table]
-        observation = Observation()
-        rows = self._conform(df, table).observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = rows.write.mode("append")
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(self.path(table))
-        return int(observation.get["rows"])
-
-    def create_layers(self) -> None:
-        """Create every table that does not exist yet, empty, with its schema."""
-        for table, (schema, partition) in TABLES.items():
-            writer = self.spark.createDataFrame([], schema).write.mode("ignore")
-            if partition:
-                writer = writer.partitionBy(partition)
-            writer.parquet(self.path(table))
+        with self.change():
+            written, count = self._write(df, table, clustered=False, rules=rules)
+            parts = self._planned.setdefault(table, {})
+            for name, folders in written.get(table, {}).items():
+                parts[name] = parts.get(name, []) + folders
+        return count
 
     def seed_dimensions(self, region_dim: DataFrame, date_dim: DataFrame) -> None:
         """Start the dimensions from previously stored ones (e.g. a registry)."""
-        self._conform(region_dim, "region_dim").write.mode("overwrite").parquet(self.path("region_dim"))
-        self._conform(date_dim, "date_dim").write.mode("overwrite").parquet(self.path("date_dim"))
+        with self.change():
+            self.replace_partitions(region_dim, "region_dim")
+            self.replace_partitions(date_dim, "date_dim")
 
     def register_views(self) -> None:
         """Register every table as a temporary view under its own name."""
