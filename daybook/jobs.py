@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.feed import open_feed
-from daybook.operators import checks, history, profiling, quality, reports, series, star
+from daybook.operators import checks, history, panel, profiling, quality, reports, series, star
 from daybook.operators.cleanse import cleanse, cleanse_rejects as cleanse_rejects_of
 from daybook.operators.ingest import bronze_rows as bronze_rows_of, rejected_files
 from daybook.schemas import BRONZE_COLUMNS, SILVER_MEASURES
@@ -253,6 +253,12 @@ def batch_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.batch_drift(open_feed(spark, source_dir).bronze)
 
 
+def failed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requested runs that found nothing to load, with the later run that made up for each."""
+    feed = open_feed(spark, source_dir)
+    return quality.failed_runs(feed.requests, feed.files, feed.file_status)
+
+
 def batch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per business date: files, lines, bronze, silver and fact rows, new regions."""
     feed = open_feed(spark, source_dir)
@@ -339,6 +345,27 @@ def case_trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.case_trend_forecast(series.country_daily(open_feed(spark, source_dir).silver))
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast's error at every past date, beside that of assuming no change."""
+    return series.forecast_backtest(series.country_daily(open_feed(spark, source_dir).silver))
+
+
+def region_daily_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gapless daily series of every region."""
+    found = panel.daily_panel(open_feed(spark, source_dir).silver)
+    return found.select(*panel.REGION, "day", "source_date", "days_stale", *panel.PANEL_COUNTS)
+
+
+def country_incidence_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New cases per 100,000 people over seven days, per country and day."""
+    return panel.country_incidence(panel.daily_panel(open_feed(spark, source_dir).silver), 7)
+
+
+def period_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cases and deaths per week, month, quarter and year at every level."""
+    return panel.period_rollup(panel.daily_panel(open_feed(spark, source_dir).silver))
+
+
 def growth_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten countries with the fastest growth over their last week."""
     return series.growth_ranking(series.country_daily(open_feed(spark, source_dir).silver))
