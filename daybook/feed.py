@@ -15,11 +15,15 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook.operators.cleanse import cleanse
+from daybook.operators.cleanse import CleanseRules, cleanse
+from daybook.operators.columns import drop_columns
 from daybook.operators.ingest import bronze_rows, file_status
 from daybook.operators.star import build_facts, date_dim_merge, region_dim_merge
-from daybook.sources.lines import typed_table
+from daybook.schemas import SILVER_DROPPED
+from daybook.sources.lines import conform_lines, parsed_once, typed_table
+from daybook.sources.registry import file_name_dates
 
 FEED_TABLES = (
     "report_lines",
@@ -31,6 +35,9 @@ FEED_TABLES = (
     "date_registry",
 )
 
+# The daily rules for rows whose unused columns are dropped already.
+READY_RULES = CleanseRules(dropped=())
+
 
 @dataclass
 class Feed:
@@ -73,8 +80,29 @@ class Feed:
     @cached_property
     def typed_lines(self) -> DataFrame:
         """Every report line typed by column name, with ``bad_value``."""
+        return conform_lines(self.lines)
+
+    @cached_property
+    def stored_lines(self) -> DataFrame:
+        """``typed_lines`` written once, for jobs that go through the same lines many times."""
         return typed_table(self.lines)
 
+    def newest_bronze(self, cleansed: bool = False) -> DataFrame:
+        """Bronze rows of the newest date that has any, or any that cleansing keeps.
+
+        Files are judged one by one from the newest date back, until one has
+        rows; as a rule that is the first, and no other file is read.
+        """
+        dated = file_name_dates(self.files).where("valid")
+        while newest := dated.orderBy(F.desc("file_date")).first():
+            name = F.col("file_name") == newest["file_name"]
+            status = file_status(self.files.where(name), self.typed_lines.where(name))
+            rows = bronze_rows(self.typed_lines.where(name), status)
+            if not (cleanse(rows) if cleansed else rows).isEmpty():
+                return rows
+            dated = dated.where(F.col("file_date") < F.lit(newest["file_date"]))
+        return self.bronze
+
     @cached_property
     def file_status(self) -> DataFrame:
         return file_status(self.files, self.typed_lines)
@@ -87,7 +115,7 @@ class Feed:
     @cached_property
     def silver(self) -> DataFrame:
         """Silver rows of every batch, cleansed with the daily rules."""
-        return cleanse(self.bronze)
+        return cleanse(parsed_once(drop_columns(self.bronze, SILVER_DROPPED)), READY_RULES)
 
     @cached_property
     def facts(self) -> DataFrame:

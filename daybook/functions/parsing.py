@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Most counts are plain digits, which need no decimal arithmetic.
+_DIGITS = r"^[0-9]{1,9}\z"
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 _FLOAT_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _TIMESTAMP_TEXT = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\s*$"
@@ -37,7 +39,9 @@ def parse_count(text: Column) -> Column:
 
     ``' 12'`` and ``'12.0'`` give 12; ``'1,204'`` and ``'37a'`` give NULL.
     """
-    return F.round(parse_decimal_text(text), 0).try_cast("int")
+    return F.when(text.rlike(_DIGITS), text.try_cast("int")).otherwise(
+        F.round(parse_decimal_text(text), 0).try_cast("int")
+    )
 
 
 def parse_fips(text: Column) -> Column:
@@ -52,5 +56,4 @@ def parse_double(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` (or with ``T``) as a zone-less timestamp."""
-    spaced = F.regexp_replace(F.trim(text), "T", " ")
-    return F.when(text.rlike(_TIMESTAMP_TEXT), spaced.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))

@@ -16,7 +16,9 @@ from daybook.schemas import MISSING_TOKENS, PLACEHOLDER_VALUES
 # Unicode white space plus the ASCII separators U+001C..U+001F, which
 # Python's str.strip() also removes.
 _OUTER_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
-# Text made only of lower-case letters and spaces, which initcap handles alone.
+# Names of ASCII letters with single spaces between words, which initcap handles alone.
+_PLAIN_NAME = r"^[A-Za-z]+(?: [A-Za-z]+)*\z"
+# Text made only of lower-case letters and spaces, which initcap handles once it is stripped.
 _SIMPLE_WORDS = r"^[\p{Ll} ]*$"
 # Runs of cased letters (upper, lower or title case) and runs of anything else.
 _CASED_RUNS = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"
@@ -41,7 +43,7 @@ def title_case(col: Column) -> Column:
     titled = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
     # Words of lower-case letters separated by spaces need no splitting.
     simple = F.when(lowered.rlike(_SIMPLE_WORDS), F.initcap(lowered)).otherwise(titled)
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(simple)
+    return F.when(col.isNull(), F.lit(None).cast("string")).when(col.rlike(_PLAIN_NAME), F.initcap(col)).otherwise(simple)
 
 
 def standardize_placeholder(col: Column, values: Iterable[str] = PLACEHOLDER_VALUES) -> Column:

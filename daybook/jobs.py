@@ -1,8 +1,8 @@
 """Ready-made jobs over a feed folder, one function per report or check.
 
 Each job takes a ``SparkSession`` and the folder holding the feed tables
-(see ``daybook.feed``) and returns a lazy DataFrame; nothing runs until the
-caller acts on it.  The layers are derived in Spark from the feed itself:
+(see ``daybook.feed``) and returns a lazy DataFrame.  Only the jobs on the
+newest date look for it first.  The layers are derived in Spark from the feed itself:
 bronze from the delivered lines, silver by cleansing bronze, and gold by
 loading silver against the stored dimensions.
 """
@@ -16,7 +16,7 @@ from daybook.feed import open_feed
 from daybook.operators import checks, history, panel, profiling, quality, reports, series, star
 from daybook.operators.cleanse import cleanse, cleanse_rejects as cleanse_rejects_of
 from daybook.operators.ingest import bronze_rows as bronze_rows_of, rejected_files
-from daybook.schemas import BRONZE_COLUMNS, SILVER_MEASURES
+from daybook.schemas import SILVER_MEASURES
 from daybook.session import stored
 from daybook.sources.lines import null_tokens
 from daybook.sources.registry import file_name_dates, normalize_headers
@@ -59,17 +59,13 @@ def bronze_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows of the newest batch (greatest ``ingested_at``)."""
-    bronze = open_feed(spark, source_dir).bronze
-    newest = bronze.select(F.max("ingested_at")).scalar()
-    return bronze.where(F.col("ingested_at") == newest).select(*BRONZE_COLUMNS)
+    return open_feed(spark, source_dir).newest_bronze()
 
 
 def latest_batch_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit: the newest bronze batch date and its row count."""
-    bronze = open_feed(spark, source_dir).bronze
-    newest = bronze.select(F.max("ingested_at")).scalar()
-    counted = bronze.where(F.col("ingested_at") == newest).agg(F.count(F.lit(1)).alias("row_count"))
-    return counted.select(newest.alias("ingested_at"), "row_count")
+    newest = latest_batch(spark, source_dir)
+    return newest.agg(F.max("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("row_count"))
 
 
 def silver_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,7 +272,12 @@ def daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_regions(spark: SparkSession, source_dir: str, date_key: int | None = None) -> DataFrame:
     """The twenty fact rows with the most confirmed cases on one date."""
-    return reports.top_regions(open_feed(spark, source_dir).facts, date_key)
+    feed = open_feed(spark, source_dir)
+    if date_key is not None:
+        return reports.top_regions(feed.facts, date_key)
+    # One date only, so every row has the greatest date key.
+    newest = star.build_facts(cleanse(feed.newest_bronze(cleansed=True)), feed.region_registry)
+    return reports.most_confirmed(newest)
 
 
 def region_daily_metrics(spark: SparkSession, source_dir: str, year: int = 2023, month: int = 1,

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.functions.text import strip_outer_space
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> list[str]:

@@ -3,8 +3,8 @@
 A file loads only if its name is valid, every header name is a known
 column, none of its lines has an untypable value and no text field is over
 its length limit.  The per-file verdicts are an aggregation whose output
-has one row per file; the bronze rows are a semi join of the typed lines
-against the accepted files, which Spark broadcasts when they are few.
+has one row per file; the bronze rows are a join of the typed lines
+with the accepted files, which Spark broadcasts when they are few.
 """
 
 from __future__ import annotations
@@ -54,7 +54,9 @@ def rejected_files(status: DataFrame) -> DataFrame:
 
 
 def bronze_rows(typed_lines: DataFrame, status: DataFrame) -> DataFrame:
-    """Typed lines of loadable files, in bronze layout (repeats kept)."""
-    accepted = status.where("loadable").select("file_name")
-    kept = typed_lines.join(accepted, "file_name", "left_semi")
-    return kept.select(*BRONZE_COLUMNS)
+    """Typed lines of loadable files, in bronze layout (repeats kept).
+
+    The date comes from the file's verdict, so that it is read from a name once per file, not per line.
+    """
+    accepted = status.where("loadable").select("file_name", F.col("file_date").alias("ingested_at"))
+    return typed_lines.drop("ingested_at").join(accepted, "file_name").select(*BRONZE_COLUMNS)

@@ -24,7 +24,7 @@ from daybook.operators.cleanse import cleanse, cleanse_rejects, kept_condition
 from daybook.operators.star import build_facts, new_regions, stored_fact_rows
 from daybook.schemas import GOLD_NAME_LIMITS
 from daybook.sources.landing import read_files
-from daybook.sources.lines import too_long, typed_table
+from daybook.sources.lines import conform_lines, too_long
 from daybook.sources.registry import header_ok
 from daybook.sources.warehouse import TABLES, LoadRefused, Warehouse
 
@@ -37,8 +37,8 @@ class LineSource:
         raise NotImplementedError
 
     def typed_for(self, files: list[Row], date_format: str) -> DataFrame:
-        """The files' lines typed for bronze, parsed once and stored."""
-        return typed_table(self.lines_for(files), date_format)
+        """The files' lines typed for bronze."""
+        return conform_lines(self.lines_for(files), date_format)
 
 
 @dataclass
@@ -158,7 +158,7 @@ def ingest_bronze(
     loaded = [f["file_name"] for f in report.files if f["reason"] is None]
     if any(day.read for day in report.by_date.values()):
         rows = typed.where(F.col("file_name").isin(loaded)).drop("file_name", "bad_value")
-        report.bronze_rows = wh.replace_partitions(rows, "bronze")
+        report.bronze_rows = wh.replace_partitions(rows, "bronze", clustered=len(report.dates) == 1)
     wh.empty_partitions("bronze", [day for day in report.dates if not report.by_date[day].read])
     log = [f | {"rows_written": f["lines"] if f["reason"] is None else 0} for f in report.files]
     schema = TABLES["file_log"][0]

@@ -195,7 +195,7 @@ def batch_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = open_feed(spark, source_dir)
     wh = new_warehouse(spark, feed, "batch-rerun")
     days = valid_file_dates(feed)
-    source = TypedLines(feed.typed_lines)
+    source = TypedLines(feed.stored_lines)
     counts = []
     for _ in range(2):
         for day in days:
@@ -214,7 +214,7 @@ def late_file_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     feed = open_feed(spark, source_dir)
     wh = new_warehouse(spark, feed, "late-file-backfill")
-    source = TypedLines(feed.typed_lines)
+    source = TypedLines(feed.stored_lines)
     loadable = feed.file_status.where("loadable").select("file_name", "file_date")
     dated = feed.files.join(loadable, "file_name")
     arrivals = dated.select("file_name", "file_date", "arrived_at").orderBy("arrived_at", "file_name").collect()
@@ -249,7 +249,7 @@ def scheduled_runs_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the run requests in order, each seeing only files arrived by then."""
     feed = open_feed(spark, source_dir)
     wh = new_warehouse(spark, feed, "scheduled-runs")
-    source = TypedLines(feed.typed_lines)
+    source = TypedLines(feed.stored_lines)
     requests = feed.requests.orderBy("requested_at", "request_id").collect()
     rows = []
     for request in requests:

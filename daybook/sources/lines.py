@@ -70,6 +70,16 @@ def conform_lines(
     )
 
 
+def parsed_once(rows: DataFrame) -> DataFrame:
+    """``rows``, with every column computed before anything above looks at it.
+
+    Spark moves a filter on a parsed value below the parsing, and then parses
+    again for each condition.  A generator keeps it above.  It computes all
+    columns of ``rows``, so select the needed ones first.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def typed_table(lines: DataFrame, date_format: str = FILE_DATE_FORMAT) -> DataFrame:
     """``conform_lines``, done once and written to the shared working folder.
 

@@ -48,6 +48,10 @@ class Storage:
         if self._fs.exists(self._path(target)) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"cannot rename {source} to {target}")
 
+    def remove_folder(self, folder: str) -> None:
+        """Delete a folder that this run made."""
+        self._fs.delete(self._path(folder), True)
+
     def replace(self, source: str, target: str) -> None:
         """``rename``, taking the place of a file that this run wrote earlier."""
         self._fs.delete(self._path(target), False)
