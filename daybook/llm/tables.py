@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.session import scratch_folder
+from daybook.sources.storage import Storage
 
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,6 +19,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Where ``stored`` notes its folders while ``noted_folders`` is active.
+_noted: list[list[str]] = []
+
+
+@contextmanager
+def noted_folders(folders: list[str]) -> Iterator[None]:
+    """Add the folder of every table that ``stored`` writes within the block to ``folders``."""
+    _noted.append(folders)
+    try:
+        yield
+    finally:
+        _noted.pop()
+
+
+def remove_noted(spark: SparkSession, folders: list[str]) -> None:
+    """Delete tables written within ``noted_folders``, once nothing reads them any more."""
+    while folders:
+        folder = folders.pop()
+        Storage(spark, folder).remove_folder(folder)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the cluster's shared working folder and read it back.
 
@@ -22,6 +47,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     depend on executors that may be lost, and Spark knows the table's size.
     """
     path = scratch_folder(df.sparkSession, purpose)
+    for folders in _noted:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
