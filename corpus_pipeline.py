@@ -9,10 +9,16 @@ back for the next.
 Null texts count as empty.  Each stage gives every row a key of its own and
 decides by that key, so rows whose ``doc_id`` is null or repeated are treated
 like all others.  An empty table passes through all stages.
+
+A stage's result must be written before the next stage is called: that one
+first deletes the working tables of the stage before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +26,26 @@ from daybook.llm.exact_dedup import exact_duplicates
 from daybook.llm.jaccard_join import near_duplicates
 from daybook.llm.mixing import mix_sources, plain_text_share, word_count
 from daybook.llm.pieces import default_vocabulary, encode_texts
-from daybook.llm.tables import read_table, stored
+from daybook.llm.tables import noted_folders, read_table, remove_noted, stored
 from daybook.llm.toxicity import fit_toxicity, score_toxicity
+from daybook.session import scratch_folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+#: Working tables of the stage that ran last.
+_working: list[str] = []
+
+
+def _tidy(stage: Stage) -> Stage:
+    """``stage``, which then keeps disk only for its own working tables."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        remove_noted(spark, _working)
+        with noted_folders(_working):
+            return stage(spark, docs, sf_dir)
+
+    return run_stage
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -41,6 +65,7 @@ def _all_but_one(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFram
     return members.join(kept, "_row", "left_anti")
 
 
+@_tidy
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not, as learned from ``labels``."""
     rows = _keyed(docs)
@@ -48,6 +73,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _without(rows, scores.where("score >= 0.5"), "toxic-documents")
 
 
+@_tidy
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of those with equal texts."""
     rows = _keyed(docs)
@@ -55,6 +81,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _without(rows, _all_but_one(rows, groups, F.max(F.struct("doc_id", "_row"))), "copied-documents")
 
 
+@_tidy
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; a null id comes last."""
     rows = _keyed(docs)
@@ -64,6 +91,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return _without(rows, _all_but_one(rows, found.join(shared, "_group", "left_semi"), first), "near-copies")
 
 
+@_tidy
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source reaches its share of words."""
     rows = _keyed(docs)
@@ -74,6 +102,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns)
 
 
+@_tidy
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text into the pieces of the vocabulary."""
     return encode_texts(docs, default_vocabulary())
@@ -92,5 +121,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; returns the encoded texts."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"stage-{name}")
+        written = scratch_folder(spark, f"stage-{name}")
+        stage(spark, docs, sf_dir).write.parquet(written)
+        docs = spark.read.parquet(written)
+    remove_noted(spark, _working)
     return docs
