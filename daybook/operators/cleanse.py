@@ -85,7 +85,7 @@ def kept_condition(bronze: DataFrame, rules: CleanseRules = DEFAULT_RULES) -> Co
     return complete & positive
 
 
-def _first_failing(bronze: DataFrame, columns, test) -> Column:
+def first_failing(bronze: DataFrame, columns, test) -> Column:
     """Name of the first column in order that fails ``test``, else NULL."""
     expr = F.lit(None).cast("string")
     for c in reversed(list(columns)):
@@ -100,8 +100,8 @@ def cleanse_rejects(bronze: DataFrame, rules: CleanseRules = DEFAULT_RULES) -> D
     otherwise ``negative_value``; ``column_name`` is the first offending
     column in rule order.  Kept rows plus rejected rows are the bronze rows.
     """
-    missing = _first_failing(bronze, rules.required, present)
-    negative = _first_failing(bronze, rules.non_negative, non_negative)
+    missing = first_failing(bronze, rules.required, present)
+    negative = first_failing(bronze, rules.non_negative, non_negative)
     rejected = bronze.where(~kept_condition(bronze, rules))
     return rejected.select(
         "ingested_at",

@@ -37,7 +37,7 @@ def null_tokens(lines: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
 
 
 def conform_lines(
-    lines: DataFrame, date_format: str = FILE_DATE_FORMAT, carried: tuple[str, ...] = ()
+    lines: DataFrame, date_format: str = FILE_DATE_FORMAT, carried: tuple[str, ...] = (), name_bad: bool = False
 ) -> DataFrame:
     """Type raw lines into bronze columns and flag unreadable values.
 
@@ -45,6 +45,7 @@ def conform_lines(
     date the file name carries, NULL for an invalid name) and ``bad_value``,
     true when some present field could not be typed; such a field is NULL.
     Text fields keep their text unchanged, and ``carried`` columns come first.
+    With ``name_bad`` the first unreadable field is named in ``bad_column``.
 
     The work is split into three projections (tokens, typed values, flags)
     so that each field is parsed once and each generated method stays small.
@@ -61,12 +62,14 @@ def conform_lines(
         *[parser(F.col(c)).alias(c) for c, parser in parsers.items()],
         file_name_date(F.col("file_name"), date_format).alias("ingested_at"),
     )
-    flags = [bad_value(F.col(f"_text_{c}"), F.col(c)) for c in parsers]
+    flags = {c: bad_value(F.col(f"_text_{c}"), F.col(c)) for c in REPORT_FIELDS if c in parsers}
+    named = [F.coalesce(*[F.when(flag, c) for c, flag in flags.items()]).alias("bad_column")] if name_bad else []
     return typed.select(
         *carried,
         "file_name",
         *BRONZE_COLUMNS,
-        reduce(lambda a, b: a | b, flags).alias("bad_value"),
+        reduce(lambda a, b: a | b, flags.values()).alias("bad_value"),
+        *named,
     )
 
 

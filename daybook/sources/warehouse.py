@@ -85,6 +85,28 @@ LOAD_COUNT_SCHEMA = T.StructType(
     ]
 )
 
+# The facts of every file that was ever the best of its date, and when it was.
+FACT_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("known_from", T.TimestampNTZType()),
+        T.StructField("known_until", T.TimestampNTZType()),
+        *[f for f in SILVER_SCHEMA.fields if f.name != "ingested_at"],
+        T.StructField("date_key", T.IntegerType()),
+    ]
+)
+
+# Lines rescued from refused files, or set aside with the reason.
+SALVAGED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        *[T.StructField(f.name, f.dataType) for f in SILVER_SCHEMA.fields if f.name != "ingested_at"],
+        T.StructField("outcome", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("ingested_at", T.DateType()),
+    ]
+)
+
 # table name -> (schema, partition column or None)
 TABLES = {
     "bronze": (BRONZE_SCHEMA, "ingested_at"),
@@ -97,6 +119,8 @@ TABLES = {
     "cleanse_rejects": (CLEANSE_REJECT_SCHEMA, "ingested_at"),
     "deliveries": (DELIVERY_SCHEMA, None),
     "load_counts": (LOAD_COUNT_SCHEMA, None),
+    "fact_history": (FACT_HISTORY_SCHEMA, "date_key"),
+    "quarantine": (SALVAGED_SCHEMA, "ingested_at"),
 }
 
 

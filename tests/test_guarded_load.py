@@ -10,9 +10,11 @@ from daybook.functions.keys import region_key
 from daybook.operators.reconcile import reconcile_facts
 from daybook.plans import corrections
 from daybook.plans.corrections import BreakingWarehouse, BrokenOff, facts_with_files
-from daybook.plans.guarded import load_deliveries
+from daybook.plans.guarded import keep_history, load_deliveries
+from daybook.plans.salvage import salvage_files
 from daybook.schemas import REPORT_FIELDS
 from daybook.session import scratch_folder
+from daybook.sources.landing import read_header_group
 from daybook.sources.registry import deliveries
 from daybook.sources.warehouse import LoadRefused, Warehouse
 
@@ -33,10 +35,10 @@ def warehouse(spark, small_feed):
     return wh
 
 
-def delivered(spark, files, headers=None):
+def delivered(spark, files, headers=None, arrivals=None):
     """Registry and lines of {file name: changes to ``GOOD`` per line}; corrected files have ``_v`` in their name."""
     arrived = dt.datetime(2023, 1, 3)
-    registry = {kind: [(n, arrived, (headers or {}).get(n, HEADER)) for n in files if ("_" in n) == kind] for kind in (False, True)}
+    registry = {kind: [(n, (arrivals or {}).get(n, arrived), (headers or {}).get(n, HEADER)) for n in files if ("_" in n) == kind] for kind in (False, True)}
     frames = [spark.createDataFrame(registry[kind], FILES_SCHEMA) for kind in (False, True)]
     rows = []
     for name, lines in files.items():
@@ -147,3 +149,48 @@ def test_interrupted_load_over_the_feed(spark, small_feed):
     loaded = corrections.guarded_load(spark, small_feed).agg(F.sum("fact_rows")).first()[0]
     assert found["finished", "silver"] == found["finished", "fact"] and found["finished", "fact"][0] == loaded
     assert found["finished", "fact"] != found["before", "fact"]
+
+
+def test_history_keeps_every_file_that_was_ever_known(spark, warehouse):
+    at = lambda hour: dt.datetime(2023, 1, 3, hour)
+    arrivals = {
+        "01-02-2023.csv": at(5), "01-02-2023_v1.csv": at(8), "01-02-2023_v3.csv": at(7), "01-02-2023_v4.csv": at(9),
+        "01-02-2023_v9.csv": at(6), "01-02-2023_v5.csv": at(9), "01-03-2023_v1.csv": at(2), "01-03-2023.csv": at(4),
+    }
+    files = {name: [{}, {"confirmed": "1"}] for name in arrivals} | {"01-02-2023_v9.csv": [{"confirmed": "37a"}]}
+    keep_history(warehouse, *delivered(spark, files, arrivals=arrivals))
+    rows = warehouse.read("fact_history").groupBy("file_name", "known_from", "known_until").agg(F.sum("confirmed").alias("c")).collect()
+    assert {tuple(r) for r in rows} == {
+        ("01-02-2023.csv", at(5), at(7), 6), ("01-02-2023_v3.csv", at(7), at(9), 6), ("01-02-2023_v5.csv", at(9), None, 6),
+        ("01-03-2023_v1.csv", at(2), None, 6),
+    }
+
+
+def test_salvage_loads_usable_lines_and_keeps_loaded_dates(spark, warehouse):
+    load(warehouse, {"01-02-2023_v1.csv": [{}]})
+    lines = [
+        {}, {}, {"confirmed": "37a", "fips": "x"}, {"combined_key": "y" * 501, "deaths": None}, {"province_state": "x" * 201},
+        {"deaths": None, "active": "-1"}, {"active": "-1"}, {"province_state": "n/a"},
+    ]
+    _, raw = delivered(spark, {"01-03-2023.csv": lines, "01-02-2023.csv": [{}]})
+    refused = spark.createDataFrame([("01-03-2023.csv", dt.date(2023, 1, 3)), ("01-02-2023.csv", dt.date(2023, 1, 2))], "file_name string, file_date date")
+    for _ in range(2):
+        found = salvage_files(warehouse, refused, raw.drop("source"))
+        assert Counter((r["outcome"], r["column_name"]) for r in found.where("file_name = '01-03-2023.csv'").collect()) == {
+            ("loaded", None): 3, ("bad_value", "fips"): 1, ("too_long", "combined_key"): 1, ("too_long", "province_state"): 1,
+            ("missing_value", "deaths"): 1, ("negative_value", "active"): 1,
+        }
+        assert {r["date_key"]: r["count"] for r in warehouse.read("fact").groupBy("date_key").count().collect()} == {20230102: 1, 20230103: 3}
+        assert warehouse.read("silver").count() == 4 and warehouse.read("quarantine").count() == 5
+
+
+def test_published_files_keep_every_field_exactly(spark, warehouse):
+    odd = {"province_state": ' a "b", c', "combined_key": "line\nbreak\r\nand, more", "admin2": "NA", "fips": None, "lat": " 1 "}
+    files, lines = delivered(spark, {"01-02-2023.csv": [{}], "01-02-2023_v2.csv": [odd, odd, {"deaths": "-1"}]})
+    loaded = load_deliveries(warehouse, files, lines).where("status = 'loaded'")
+    folder = warehouse.path("published")
+    for _ in range(2):
+        assert corrections.publish_feed(loaded, lines, folder) == ["01-02-2023.csv"]
+        back = read_header_group(spark, [f"{folder}/01-02-2023.csv"], corrections.PUBLISHED_HEADER, multi_line=True)
+        wanted = lines.where("source = 'revised'").select(F.lit("01-02-2023.csv").alias("file_name"), *REPORT_FIELDS)
+        assert back.count() == 3 and back.exceptAll(wanted).count() == 0
