@@ -26,7 +26,7 @@ from daybook.schemas import GOLD_NAME_LIMITS
 from daybook.sources.landing import read_files
 from daybook.sources.lines import conform_lines, too_long
 from daybook.sources.registry import header_ok
-from daybook.sources.warehouse import TABLES, LoadRefused, Warehouse
+from daybook.sources.warehouse import NO_VALUE, TABLES, LoadRefused, Warehouse
 
 
 class LineSource:
@@ -163,6 +163,9 @@ def ingest_bronze(
     log = [f | {"rows_written": f["lines"] if f["reason"] is None else 0} for f in report.files]
     schema = TABLES["file_log"][0]
     verdicts = wh.spark.createDataFrame([[f[c] for c in schema.fieldNames()] for f in log], schema)
+    if any(f["file_date"] is None for f in report.files):
+        # Files without a date share a partition, so those judged earlier are written again.
+        verdicts = verdicts.unionByName(wh.read_partitions("file_log", [NO_VALUE]).join(verdicts, "file_name", "left_anti"))
     wh.replace_partitions(verdicts.coalesce(1), "file_log", clustered=True)
     return report
 

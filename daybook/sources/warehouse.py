@@ -36,13 +36,15 @@ from daybook.sources.storage import Storage
 
 FILE_LOG_SCHEMA = T.StructType(
     [
-        T.StructField("file_date", T.DateType()),
+        T.StructField("file_name", T.StringType()),
         T.StructField("reason", T.StringType()),
         T.StructField("lines", T.LongType()),
         T.StructField("rows_written", T.LongType()),
-        T.StructField("file_name", T.StringType()),
+        T.StructField("file_date", T.DateType()),
     ]
 )
+# The partition of rows without a value, as Spark names it.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 CLEANSE_REJECT_SCHEMA = T.StructType(
     [
@@ -114,7 +116,7 @@ TABLES = {
     "date_dim": (DATE_DIM_SCHEMA, None),
     "region_dim": (REGION_DIM_SCHEMA, None),
     "fact": (FACT_SCHEMA, "date_key"),
-    "file_log": (FILE_LOG_SCHEMA, "file_name"),
+    "file_log": (FILE_LOG_SCHEMA, "file_date"),
     "daily_totals": (DAILY_TOTALS_SCHEMA, "ingested_at"),
     "cleanse_rejects": (CLEANSE_REJECT_SCHEMA, "ingested_at"),
     "deliveries": (DELIVERY_SCHEMA, None),

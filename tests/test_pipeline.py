@@ -134,3 +134,11 @@ def test_sample_is_the_same_however_the_rows_are_partitioned(spark, small_feed):
 def test_file_name_must_end_after_its_suffix(spark):
     files = spark.createDataFrame([("01-02-2023.csv",), ("01-02-2023.csv\n",)], "file_name string")
     assert [r["valid"] for r in file_name_dates(files).orderBy("file_name").collect()] == [True, False]
+
+
+def test_file_log_keeps_files_without_a_date(spark, small_feed):
+    wh = runs.new_warehouse(spark, open_feed(spark, small_feed), "test-log")
+    for files in ({"notes.csv": [{}], "01-02-2023.csv": [{}]}, {"other.csv": [{}, {}]}, {"notes.csv": [{}, {}, {}]}):
+        run_dates(wh, *delivered(spark, files), None)
+    log = {r["file_name"]: (r["reason"], r["lines"]) for r in wh.read("file_log").collect()}
+    assert log == {"notes.csv": ("bad_name", 3), "other.csv": ("bad_name", 2), "01-02-2023.csv": (None, 1)}
