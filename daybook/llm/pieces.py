@@ -6,6 +6,10 @@ solved once: a forward Viterbi pass gives every node the best score of a path
 that leads to it.  An A-star search backward from the end then uses these
 scores as its heuristic.  They are exact, so segmentations come out in order.
 
+Long words, as in languages written without spaces, are cut wherever no piece
+crosses, and a very long text is solved in parts that meet at such places, so
+memory stays bounded.  The result is the same.
+
 A space before a word belongs to its piece.  Characters outside the vocabulary
 are encoded byte by byte, so decoding gives back every text exactly.
 """
@@ -20,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import TextSlice, running_hash, span_hash, text_slices
@@ -28,6 +32,10 @@ from daybook.llm.tables import read_table, text_of
 
 N_BEST = 3
 SLICE_BYTES = 4 << 20
+#: Longer texts are solved in parts of at most so many bytes, if no longer stretch is without a place to cut.
+PART_BYTES = 1 << 20
+#: Words longer than this are looked through for places to cut.
+LONG_WORD = 64
 _SPACE = 0x20
 _CODES = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
 _SLOTS = 1 << 20
@@ -83,9 +91,29 @@ class Vocabulary:
             found = np.where((at >= 0) & (self.hashes[at] == hashes), at, found)
         return found
 
+    def spell(self, ids: np.ndarray) -> bytes:
+        return b"".join([self.pieces[i] for i in ids.tolist()])
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were encoded from."""
-        return b"".join([self.pieces[i] for i in ids.tolist()])[1:].decode()
+        return self.spell(ids)[1:].decode()
+
+    def free_places(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Places within the spans of ``data`` that no piece inside the same span crosses."""
+        if not len(starts):
+            return starts
+        lengths = ends - starts
+        at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+        since = np.repeat(starts, lengths)
+        inner, sums = at[at > since], running_hash(data, _CODES)
+        crossed = np.zeros(len(data) + 1, np.int64)
+        for back in range(1, self.longest):
+            near = at - back >= since
+            at, since = at[near], since[near]
+            last = at[self.find(span_hash(sums, at - back, at + 1)) >= 0]
+            crossed[: len(data)] += np.bincount(last - back + 1, minlength=len(data))
+            crossed -= np.bincount(last + 1, minlength=len(data) + 1)
+        return inner[np.cumsum(crossed)[inner] == 0]
 
 
 @dataclass
@@ -112,11 +140,13 @@ class Lattice:
     def n_best(self, words: list[int], n: int) -> list[tuple[float, list[tuple[int, int]]]]:
         """The best ``n`` ways to segment ``words`` one after another, as scores and (place, piece) paths."""
         ends = [int(self.first[w] + self.length[w]) for w in words]
-        before = np.concatenate(([0.0], np.cumsum(self.forward[ends]))).tolist()
-        heap = [(-before[-1], 0, len(words) - 1, ends[-1], 0.0, None)] if words else []
+        most = float(self.forward[ends].sum())
+        # A path is ranked by what it has lost against the best way to each of its nodes: exactly
+        # nothing on the best path.  Of equal ones the newest is followed, straight to its end.
+        heap = [(0.0, 0, len(words) - 1, ends[-1], None)] if words else []
         found, tick = [], 0
         while heap and len(found) < n:
-            _, _, place, node, score, path = heapq.heappop(heap)
+            lost, _, place, node, path = heapq.heappop(heap)
             start = int(self.first[words[place]])
             if node == start:
                 if place == 0:
@@ -124,13 +154,14 @@ class Lattice:
                     while path:
                         pieces.append(path[0])
                         path = path[1]
-                    found.append((score, pieces))
+                    found.append((most - lost, pieces))
                     continue
                 place, node = place - 1, ends[place - 1]
+            here = float(self.forward[node])
             for back, piece, gain in self.edges(node):
-                tick += 1
-                total = score + gain
-                heapq.heappush(heap, (-(before[place] + self.forward[back] + total), tick, place, back, total, ((place, piece), path)))
+                tick -= 1
+                loss = here - (float(self.forward[back]) + gain)
+                heapq.heappush(heap, (lost + loss, tick, place, back, ((place, piece), path)))
         return found
 
 
@@ -161,17 +192,26 @@ def _viterbi(place: np.ndarray, entry: np.ndarray, before: np.ndarray, score: np
 
 @dataclass
 class Encoded:
-    """Best piece ids of a slice's documents end to end, and each document's N best scores."""
+    """Best piece ids of a slice's documents end to end, and each document's N best segmentations.
+
+    A segmentation is its score and its changes to the best ids, in order:
+    (first id replaced, number of ids replaced, new ids).  ``exact`` tells
+    whether a document's pieces spell it.
+    """
 
     ids: np.ndarray
     bounds: np.ndarray
-    n_best: list[list[tuple[float, list[tuple[int, list[int]]]]]]
+    n_best: list[list[Segmentation]]
+    exact: list[bool]
 
 
-def encode_slice(part: TextSlice, vocabulary: Vocabulary, n_best: int) -> Encoded:
-    """Encode every document; alternatives list the words they change as (word number, piece ids)."""
+Segmentation = tuple[float, list[tuple[int, int, list[int]]]]
+
+
+def encode_slice(part: TextSlice, vocabulary: Vocabulary, n_best: int, opening: bool = True) -> Encoded:
+    """Encode every document.  Without ``opening`` they continue texts, and no space is put before them."""
     sizes = np.diff(part.bounds)
-    filled = sizes > 0
+    filled = (sizes > 0) & opening
     bounds = np.concatenate(([0], np.cumsum(sizes + filled)))
     data = np.full(bounds[-1], _SPACE, np.uint8)
     inside = np.ones(len(data), bool)
@@ -179,9 +219,13 @@ def encode_slice(part: TextSlice, vocabulary: Vocabulary, n_best: int) -> Encode
     data[inside] = part.data
     starts = data == _SPACE
     starts[1:] &= data[:-1] != _SPACE
-    starts[bounds[:-1][filled]] = True
+    starts[bounds[:-1][sizes > 0]] = True
     starts = np.flatnonzero(starts)
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
+    long = ends - starts > LONG_WORD
+    if long.any():
+        starts = np.sort(np.concatenate((starts, vocabulary.free_places(data, starts[long], ends[long]))))
+        ends = np.append(starts[1:], len(data))
     _, first, word = np.unique(span_hash(running_hash(data, _CODES), starts, ends), return_index=True, return_inverse=True)
 
     # Every distinct word once, with a node before it and after each of its bytes.
@@ -229,8 +273,8 @@ def encode_slice(part: TextSlice, vocabulary: Vocabulary, n_best: int) -> Encode
     word_bounds = np.searchsorted(starts, bounds)
     totals = np.concatenate(([0.0], np.cumsum(forward[last][word])))
 
-    ranked = []
-    for a, b in zip(word_bounds[:-1].tolist(), word_bounds[1:].tolist(), strict=True):
+    ranked, exact = [], []
+    for doc, (a, b) in enumerate(zip(word_bounds[:-1].tolist(), word_bounds[1:].tolist(), strict=True)):
         # Only the words with the closest runners-up can change in the N best segmentations.
         gaps = gap[word[a:b]]
         some = np.argpartition(gaps, n_best - 2)[: n_best - 1] if len(gaps) >= n_best > 1 else np.arange(len(gaps))
@@ -238,44 +282,122 @@ def encode_slice(part: TextSlice, vocabulary: Vocabulary, n_best: int) -> Encode
         chosen = [int(word[a + i]) for i in some]
         found = lattice.n_best(chosen, n_best)
         rest = float(totals[b] - totals[a]) - (found[0][0] if found else 0.0)
-        ranked.append([
-            (rest + score, [(i, [p for at, p in path if at == k]) for k, i in enumerate(some)]) for score, path in found
-        ])
-    return Encoded(ids, offsets[word_bounds], ranked)
+        segmentations = []
+        for score, path in found:
+            changes = []
+            for k, i in enumerate(some):
+                new = [p for at, p in path if at == k]
+                old = ids[offsets[a + i] : offsets[a + i + 1]].tolist()
+                if new != old:
+                    changes.append((int(offsets[a + i] - offsets[a]), len(old), new))
+            segmentations.append((rest + score, changes))
+        ranked.append(segmentations)
+        exact.append(vocabulary.spell(ids[offsets[a] : offsets[b]]) == data[bounds[doc] : bounds[doc + 1]].tobytes())
+    return Encoded(ids, offsets[word_bounds], ranked, exact)
+
+
+def _join_segmentations(left: list[Segmentation], right: list[Segmentation], shift: int, n_best: int) -> list[Segmentation]:
+    """The N best ways to segment two parts, whose second has its ids from ``shift`` on."""
+    both = [
+        (a + b, first + [(at + shift, size, new) for at, size, new in second]) for a, first in left for b, second in right
+    ]
+    return sorted(both, key=lambda x: -x[0])[:n_best]
+
+
+def encode_long(data: np.ndarray, vocabulary: Vocabulary, n_best: int) -> Encoded:
+    """Encode one very long text in parts that end where no piece crosses."""
+    ids, ranked, exact, at, count = [], [(0.0, [])], True, 0, 0
+    while at < len(data):
+        size, to = PART_BYTES, len(data)
+        while at + size < len(data):
+            window = data[at : at + size]
+            cuts = np.flatnonzero((window[1:] == _SPACE) & (window[:-1] != _SPACE)) + 1
+            if not len(cuts):
+                # A piece may reach beyond the window, so its last places are not known to be free.
+                cuts = vocabulary.free_places(window, np.array([0]), np.array([size]))
+                cuts = cuts[cuts <= size - vocabulary.longest]
+            if len(cuts):
+                to = at + int(cuts[-1])
+                break
+            size *= 2
+        part = encode_slice(TextSlice(0, data[at:to], np.array([0, to - at])), vocabulary, n_best, opening=at == 0)
+        ids.append(part.ids)
+        ranked = _join_segmentations(ranked, part.n_best[0], count, n_best)
+        exact, at, count = exact and part.exact[0], to, count + len(part.ids)
+    return Encoded(np.concatenate(ids), np.array([0, count]), [ranked], [exact])
+
+
+_SEGMENTATIONS = "array<struct<score: double, changes: array<struct<start: int, length: int, piece_ids: array<int>>>>>"
+_SEGMENTATIONS_ARROW = pa.list_(
+    pa.struct([
+        ("score", pa.float64()),
+        ("changes", pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("piece_ids", pa.list_(pa.int32()))]))),
+    ])
+)
 
 
 def encode_texts(
     docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``id_column``, the best ``piece_ids``, the ``scores`` of the N best segmentations, and ``exact``.
+    """``id_column``, the best ``piece_ids``, the N best ``segmentations`` with their ``scores``, and ``exact``.
 
-    ``exact`` tells that decoding gave the text back.  A short text can have
-    fewer than N segmentations; a null or empty one has no pieces and no
-    scores.  Repeated rows are encoded alike; an empty table gives no rows.
+    A segmentation lists only where it differs from the best ids; see
+    ``segmentation``.  ``exact`` tells that decoding gives the text back.  A
+    short text can have fewer than N segmentations; a null or empty one has
+    no pieces and no scores.  Repeated rows are encoded alike; an empty table
+    gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], SLICE_BYTES):
-                found = encode_slice(part, shared.value, n_best)
-                cuts = zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist(), strict=True)
-                texts = batch["text"].slice(part.first, len(part)).to_pylist()
-                exact = [shared.value.decode(found.ids[a:b]) == text for (a, b), text in zip(cuts, texts, strict=True)]
+                alone = len(part) == 1 and len(part.data) > PART_BYTES
+                found = encode_long(part.data, shared.value, n_best) if alone else encode_slice(part, shared.value, n_best)
+                ranked = [
+                    [{"score": score, "changes": [dict(zip(("start", "length", "piece_ids"), c)) for c in changes]} for score, changes in x]
+                    for x in found.n_best
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["id"].slice(part.first, len(part)),
                         pa.ListArray.from_arrays(pa.array(found.bounds, pa.int32()), pa.array(found.ids)),
                         pa.array([[score for score, _ in x] for x in found.n_best], pa.list_(pa.float64())),
-                        pa.array(exact),
+                        pa.array(found.exact, pa.bool_()),
+                        pa.array(ranked, _SEGMENTATIONS_ARROW),
                     ],
-                    ["id", "piece_ids", "scores", "exact"],
+                    ["id", "piece_ids", "scores", "exact", "segmentations"],
                 )
 
     rows = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(encode, f"id {kind}, piece_ids array<int>, scores array<double>, exact boolean")
-    return found.withColumnRenamed("id", id_column)
+    schema = f"id {kind}, piece_ids array<int>, scores array<double>, exact boolean, segmentations {_SEGMENTATIONS}"
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
+
+
+def segmentation(rank: int) -> Column:
+    """All piece ids of an encoded text's ``rank``-th best segmentation, from 1; null if it has fewer."""
+    changes = F.reverse(F.get("segmentations", F.lit(rank - 1))["changes"])
+
+    def put(ids: Column, change: Column) -> Column:
+        after = change["start"] + change["length"]
+        return F.concat(F.slice(ids, 1, change["start"]), change["piece_ids"], F.slice(ids, after + 1, F.size(ids)))
+
+    return F.aggregate(changes, F.col("piece_ids"), put)
+
+
+def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", ids_column: str = "piece_ids") -> DataFrame:
+    """``id_column`` and ``text`` of every row of piece ids; without ids, null included, the text is empty."""
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [shared.value.decode(np.array(ids.as_py() or [], np.int32)) for ids in batch["ids"]]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(texts, pa.string())], ["id", "text"])
+
+    rows = encoded.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(decode, f"id {kind}, text string").withColumnRenamed("id", id_column)
 
 
 def default_vocabulary() -> Vocabulary:

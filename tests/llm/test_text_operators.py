@@ -256,13 +256,45 @@ def test_records_are_found_wherever_a_read_block_ends():
         assert found == [gzip.decompress(record)], before
 
 
-def test_n_best_segmentations():
-    parts = [None, b" ", b"a", b"b", b"ab", b" a", b" ab", b"ba", b"bb"]
-    bytes_from = len(parts)
-    vocabulary = pieces.Vocabulary(
-        parts + [bytes([b]) for b in range(256)], [-float(i) for i in range(len(parts))] + [0.0] * 256,
-        list(range(bytes_from, bytes_from + 256)),
-    )
+PARTS = [None, b" ", b"a", b"b", b"ab", b" a", b" ab", b"ba", b"bb"]
+
+
+@pytest.fixture
+def small_vocabulary():
+    scores = [-float(i) for i in range(len(PARTS))] + [0.0] * 256
+    return pieces.Vocabulary(PARTS + [bytes([b]) for b in range(256)], scores, list(range(len(PARTS), len(PARTS) + 256)))
+
+
+def test_long_texts_and_words_are_cut_without_changing_the_result(small_vocabulary, monkeypatch):
+    rng = random.Random(6)
+    text = " ".join("".join(rng.choice("abé") for _ in range(rng.choice([3, 200]))) for _ in range(60)) + "a" * 300
+    part = next(text_slices(pa.array([text])))
+    monkeypatch.setattr(pieces, "LONG_WORD", 10**9)
+    whole = pieces.encode_slice(part, small_vocabulary, 3)
+    monkeypatch.setattr(pieces, "LONG_WORD", 16)
+    for size in (50, 1000):
+        monkeypatch.setattr(pieces, "PART_BYTES", size)
+        cut = pieces.encode_long(part.data, small_vocabulary, 3)
+        assert cut.exact == [True] and small_vocabulary.decode(cut.ids) == text
+        assert small_vocabulary.scores[cut.ids].sum() == small_vocabulary.scores[whole.ids].sum()
+        assert np.allclose([x for x, _ in cut.n_best[0]], [x for x, _ in whole.n_best[0]])
+
+
+def test_every_segmentation_decodes_to_the_text(spark, small_vocabulary):
+    texts = [(1, "abba ab"), (2, None), (None, "ab ba b"), (2, "")]
+    encoded = pieces.encode_texts(spark.createDataFrame(texts, "doc_id long, text string"), small_vocabulary)
+    ranked = encoded.select("doc_id", "scores", *[pieces.segmentation(k).alias(f"s{k}") for k in (1, 2, 3)]).cache()
+    for k in (1, 2, 3):
+        some = ranked.where(F.col(f"s{k}").isNotNull())
+        decoded = {(r["doc_id"], r["text"]) for r in pieces.decode_texts(some, small_vocabulary, ids_column=f"s{k}").collect()}
+        assert decoded == {(1, "abba ab"), (None, "ab ba b")}
+        for row in some.collect():
+            assert small_vocabulary.scores[row[f"s{k}"]].sum() == pytest.approx(row["scores"][k - 1])
+    assert {r["text"] for r in pieces.decode_texts(encoded, small_vocabulary).collect()} == {"abba ab", "ab ba b", ""}
+
+
+def test_n_best_segmentations(small_vocabulary):
+    parts, vocabulary, bytes_from = PARTS, small_vocabulary, len(PARTS)
 
     def every(data):
         if not data:
