@@ -23,6 +23,7 @@ from daybook.functions.calendar import FILE_DATE_FORMAT, calendar_columns, date_
 from daybook.operators.cleanse import cleanse, cleanse_rejects, kept_condition
 from daybook.operators.star import build_facts, new_regions, stored_fact_rows
 from daybook.schemas import GOLD_NAME_LIMITS
+from daybook.session import stored
 from daybook.sources.landing import read_files
 from daybook.sources.lines import conform_lines, too_long
 from daybook.sources.registry import header_ok
@@ -72,6 +73,10 @@ class LandingLines(LineSource):
     def lines_for(self, files: list[Row]) -> DataFrame:
         return read_files(self.spark, self.folder, files, self.multi_line)
 
+    def typed_for(self, files: list[Row], date_format: str) -> DataFrame:
+        """The files' lines typed for bronze, stored so that the CSV text is read once."""
+        return stored(super().typed_for(files, date_format), "typed-lines")
+
 
 @dataclass
 class DateCounts:
