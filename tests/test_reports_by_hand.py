@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from daybook.operators import checks, profiling, quality, reports
 from daybook.operators.star import build_facts, date_dimension_rows
