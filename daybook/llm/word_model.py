@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import find_words, mix, running_hash, span_hash, take_spans, text_slices
-from daybook.llm.tables import fold, read_table, stored
+from daybook.llm.tables import fold, noted_folders, read_table, remove_noted, stored
 
 #: Words with a short code, which every task knows; the codes of others are hashes.
 FREQUENT_WORDS = 1 << 18
@@ -200,6 +200,33 @@ def unpack_all(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.concatenate([np.empty(0, kind), *(unpack(x, kind) for x in column.to_pylist())])
 
 
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Sorted whole numbers, packed as the steps from each to the next."""
+    return pack(np.diff(values, prepend=0))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.int64))
+
+
+def pack_pairs(first: np.ndarray, second: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted pairs, packed as steps; those of ``second`` start anew with each ``first``."""
+    anew = np.diff(first, prepend=first[:1] - 1) != 0
+    return pack_sorted(first), pack(np.where(anew, second, np.diff(second, prepend=0)))
+
+
+def unpack_pairs(first: bytes, second: bytes) -> tuple[np.ndarray, np.ndarray]:
+    first, steps = unpack_sorted(first), unpack(second, np.int64)
+    starts = np.flatnonzero(np.diff(first, prepend=first[:1] - 1))
+    total = np.cumsum(steps)
+    return first, total - np.repeat(total[starts] - steps[starts], np.diff(np.append(starts, len(first))))
+
+
+def unpack_all_pairs(first: pa.ChunkedArray, second: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    found = [unpack_pairs(*x) for x in zip(first.to_pylist(), second.to_pylist(), strict=True)]
+    return tuple(np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*found) if found else ((), ())))
+
+
 @dataclass
 class Codes:
     """Codes of words: 1 and up by falling frequency, or a negative number made from the hash."""
@@ -217,14 +244,17 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def bucket_of(first: np.ndarray, second: np.ndarray, buckets: int) -> np.ndarray:
-    """A word's pairs share a bucket, unless the word is so frequent that they are spread."""
+    """A word's pairs share a bucket, unless the word is so frequent that they are spread.
+
+    Even then neighbouring codes stay together, since their steps pack well.
+    """
     spread = (first >= 0) & (first <= SPREAD_WORDS)
-    return (np.where(spread, pair_keys(first, second), mix(first.view(np.uint64))) % np.uint64(buckets)).astype(np.int32)
+    return (np.where(spread, pair_keys(first, second >> 8), mix(first.view(np.uint64))) % np.uint64(buckets)).astype(np.int32)
 
 
 @dataclass
 class Pairs:
-    """The distinct pairs of neighbours among a chunk's words, ordered by bucket."""
+    """The distinct pairs of neighbours among a chunk's words, ordered by bucket and then by their codes."""
 
     first: np.ndarray
     second: np.ndarray
@@ -321,34 +351,37 @@ def _seat_pairs(texts: DataFrame, codes: Codes, chance: np.ndarray, buckets: int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in read_chunks(batches, shared.value[0]):
             pairs = find_pairs(chunk.vocabulary, chunk.words, buckets)
-            rows = [(b, *(pack(x[at]) for x in (pairs.first, pairs.second, pairs.n))) for b, at in _runs(pairs.bucket)]
+            rows = [(b, *pack_pairs(pairs.first[at], pairs.second[at]), pack(pairs.n[at])) for b, at in _runs(pairs.bucket)]
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3), strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["bucket", "first", "second", "n"])
 
     def merge(table: pa.Table) -> pa.Table:
-        first, second, n = (unpack_all(table[x], np.int64) for x in ("first", "second", "n"))
+        first, second = unpack_all_pairs(table["first"], table["second"])
+        n = unpack_all(table["n"], np.int64)
         order = np.lexsort((second, first))
         first, second = first[order], second[order]
         starts = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1]))))
         first, second, n = first[starts], second[starts], np.add.reduceat(n[order], starts)
         spread = np.bincount(first[(first >= 0) & (first <= SPREAD_WORDS)], minlength=SPREAD_WORDS + 1)
-        return pa.table({"bucket": table["bucket"][:1]} | {
-            name: pa.array([pack(x)], pa.binary()) for name, x in (("first", first), ("second", second), ("n", n), ("spread", spread))
-        })
+        packed = zip(("first", "second", "n"), (*pack_pairs(first, second), pack(n)), strict=True)
+        columns = {name: pa.array([x], pa.binary()) for name, x in packed}
+        return pa.table({"bucket": table["bucket"][:1], **columns, "spread": pa.array([spread])})
 
     kind = "bucket int, first binary, second binary, n binary"
-    merged = texts.mapInArrow(count, kind).groupBy("bucket").applyInArrow(merge, f"{kind}, spread binary")
-    merged = stored(merged, "word-pairs")
+    merged = texts.mapInArrow(count, kind).groupBy("bucket").applyInArrow(merge, f"{kind}, spread array<long>")
+    working: list[str] = []
+    with noted_folders(working):
+        merged = stored(merged, "word-pairs")
+    by_word = merged.select(F.posexplode("spread").alias("code", "n")).groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     followers = np.zeros(SPREAD_WORDS + 1, np.int64)
-    for row in merged.select("spread").toLocalIterator():
-        followers += unpack(row[0], np.int64)
+    followers[by_word["code"].to_numpy()] = by_word["n"].to_numpy()
 
     def seatings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chance = shared.value[1]
         for batch in batches:
             tables = []
             for bucket, *packed in zip(*(batch[x].to_pylist() for x in ("bucket", "first", "second", "n")), strict=True):
-                first, second, n = (unpack(x, np.int64) for x in packed)
+                (first, second), n = unpack_pairs(*packed[:2]), unpack(packed[2], np.int64)
                 _, of, others = np.unique(first, return_inverse=True, return_counts=True)
                 spread = (first >= 0) & (first <= SPREAD_WORDS)
                 distinct = np.where(spread, followers[np.where(spread, first, 0)], others[of])
@@ -360,7 +393,9 @@ def _seat_pairs(texts: DataFrame, codes: Codes, chance: np.ndarray, buckets: int
             columns = [*(batch[x] for x in ("bucket", "first", "second", "n")), pa.array(tables, pa.binary())]
             yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(tables), pa.binary())], _NAMES)
 
-    return stored(merged.drop("spread").mapInArrow(seatings, _TABLE), "pair-seatings")
+    seated = stored(merged.drop("spread").mapInArrow(seatings, _TABLE), "pair-seatings")
+    remove_noted(spark, working)
+    return seated
 
 
 _NAMES = [x.split()[0] for x in _TABLE.split(", ")]
@@ -373,8 +408,8 @@ def _tables_by_word(pairs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, second, tables in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 tables = unpack(tables, np.float32)
-                for packed, kind in ((first, 0), (second, 1)):
-                    code, of = np.unique(unpack(packed, np.int64), return_inverse=True)
+                for codes, kind in zip(unpack_pairs(first, second), (0, 1), strict=True):
+                    code, of = np.unique(codes, return_inverse=True)
                     total, none = np.bincount(of, tables), np.zeros(len(code))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(code), pa.array(total if kind else none), pa.array(none if kind else total)],
@@ -392,7 +427,9 @@ def fit_words(docs: DataFrame, text_column: str = "text", seed: int = 5) -> Word
     """
     spark = docs.sparkSession
     texts = docs.select(F.lit(0).alias("id"), F.col(text_column).alias("text"))
-    counted = stored(count_words(texts), "word-counts")
+    working: list[str] = []
+    with noted_folders(working):
+        counted = stored(count_words(texts), "word-counts")
     documents = texts.count()
     row = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, tokens = row[0] + (documents > 0), row[1] + documents
@@ -427,7 +464,8 @@ def fit_words(docs: DataFrame, text_column: str = "text", seed: int = 5) -> Word
     )
     words = counted.mapInArrow(spell, "code long, n long, spelled double").unionAll(edge).join(_tables_by_word(pairs), "code")
     kind = "code long, n long, spelled double, tables double, guests double, ordered double"
-    seated = stored(words.mapInArrow(seatings, kind), "word-seatings")
+    with noted_folders(working):
+        seated = stored(words.mapInArrow(seatings, kind), "word-seatings")
     guests, ordered = (x or 0 for x in seated.agg(F.sum("guests"), F.sum("ordered")).first())
     whole = WORD_STRENGTH + guests
     new_word = (WORD_STRENGTH + WORD_DISCOUNT * ordered) / whole
@@ -441,13 +479,18 @@ def fit_words(docs: DataFrame, text_column: str = "text", seed: int = 5) -> Word
         for batch in batches:
             code = batch["code"].to_numpy()
             at = bucket_of(code, code, buckets)
-            order = np.argsort(at, kind="stable")
-            columns = {"second": code, **{x: batch[x].to_numpy() for x in ("n", "tables", "prob")}}
-            rows = [{"bucket": b} | {k: pack(x[order[part]]) for k, x in columns.items()} for b, part in _runs(at[order])]
+            order = np.lexsort((code, at))
+            columns = {x: batch[x].to_numpy()[order] for x in ("n", "tables", "prob")}
+            rows = [
+                {"bucket": b, "second": pack_sorted(code[order[part]])} | {k: pack(x[part]) for k, x in columns.items()}
+                for b, part in _runs(at[order])
+            ]
             yield pa.RecordBatch.from_pylist(rows, _schema(_TABLE))
 
-    rare = known.where("code < 0").withColumn("tables", F.col("tables").cast("float")).mapInArrow(bucket, _TABLE)
+    figures = [F.col(x).cast("float").alias(x) for x in ("tables", "prob")]
+    rare = known.where("code < 0").select("code", "n", *figures).mapInArrow(bucket, _TABLE)
     table = pairs.unionAll(stored(rare, "rare-words"))
+    remove_noted(spark, working)
     return WordModel(table, frequent, codes, spelling, buckets, documents, tokens, distinct, new_word)
 
 
@@ -457,26 +500,32 @@ def _schema(columns: str) -> pa.Schema:
 
 
 def look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
-    """Answers to a bucket's questions: what pairs get from their own restaurant, and rare words' figures."""
+    """Answers to a bucket's questions: what pairs get from their own restaurant, and rare first words' figures.
+
+    Every word of a text comes first in some pair, as the text's end follows its last word.
+    """
     is_pair = table["first"].is_valid()
     pairs, words = table.filter(is_pair), table.filter(pa.compute.invert(is_pair))
-    keys = pair_keys(unpack_all(pairs["first"], np.int64), unpack_all(pairs["second"], np.int64))
+    keys = pair_keys(*unpack_all_pairs(pairs["first"], pairs["second"]))
     order = np.argsort(keys)
     mass = unpack_all(pairs["n"], np.int64) - PAIR_DISCOUNT * unpack_all(pairs["tables"], np.float32)
     keys, mass = keys[order], mass[order].astype(np.float32)
-    codes = unpack_all(words["second"], np.int64)
+    codes = np.concatenate([np.empty(0, np.int64), *map(unpack_sorted, words["second"].to_pylist())])
     order = np.argsort(codes)
-    figures = [unpack_all(words[x], kind)[order] for x, kind in (("n", np.int64), ("prob", np.float64), ("tables", np.float32))]
+    figures = {x: unpack_all(words[x], kind)[order] for x, kind in _FIGURES.items()}
     codes, rows = codes[order], []
     for row in asked.to_pylist():
-        first, second, rare = (unpack(row[x], np.int64) for x in ("first", "second", "rare"))
+        first, second = unpack_pairs(row["first"], row["second"])
+        rare = np.unique(first[first < 0])
         found = find(keys, mass, pair_keys(first, second), 0.0).astype(np.float32)
-        of_words = np.concatenate([find(codes, x, rare, 0.0) for x in figures]).astype(np.float64)
-        rows.append({"chunk": row["chunk"], "bucket": row["bucket"], "mass": pack(found), "words": pack(of_words)})
+        of_words = {x: pack(find(codes, values, rare, 0).astype(_FIGURES[x])) for x, values in figures.items()}
+        rows.append({"chunk": row["chunk"], "bucket": row["bucket"], "mass": pack(found)} | of_words)
     return pa.Table.from_pylist(rows, _schema(_ANSWER))
 
 
-_ANSWER = "chunk string, bucket int, mass binary, words binary"
+#: What is known of a rare word.
+_FIGURES = {"n": np.int64, "prob": np.float32, "tables": np.float32}
+_ANSWER = "chunk string, bucket int, mass binary, n binary, prob binary, tables binary"
 
 
 @dataclass
@@ -519,46 +568,43 @@ def score_texts(
     log_all = float(np.log10(model.tokens + 0.1 * (model.distinct + 1)))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    asked = "chunk string, bucket int, first binary, second binary, rare binary"
-    packed = "sizes binary, vocabulary binary, words binary, spelled binary"
+    packed = f"chunk string, ids array<{kind}>, sizes binary, vocabulary binary, words binary, spelled binary"
+    asked = "chunk string, bucket int, first binary, second binary"
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, spelling, _ = shared.value
         for chunk in read_chunks(batches, codes, spelling):
-            name, pairs = uuid.uuid4().hex, find_pairs(chunk.vocabulary, chunk.words, buckets)
-            rare, at = _rare_words(chunk.vocabulary, buckets)
-            by_pair, by_word = dict(_runs(pairs.bucket)), dict(_runs(at))
-            none, rows = slice(0, 0), []
-            for b in sorted(by_pair.keys() | by_word.keys()):
-                of_pairs = by_pair.get(b, none)
-                parts = pairs.first[of_pairs], pairs.second[of_pairs], rare[by_word.get(b, none)]
-                rows.append((name, b, *map(pack, parts)))
-            n = len(rows)
-            ids = pa.ListArray.from_arrays(pa.array([*[0] * (n + 1), len(chunk.ids)], pa.int32()), chunk.ids)
-            own = [chunk.sizes, chunk.vocabulary, chunk.words.astype(np.int32), chunk.spelled]
-            columns = [pa.array([*x, None], f.type) for x, f in zip(zip(*rows), _schema(asked), strict=True)]
-            columns[0] = pa.array([name] * (n + 1))
-            columns += [ids, *(pa.array([*[None] * n, pack(x)], pa.binary()) for x in own)]
-            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in f"{asked}, ids list, {packed}".split(", ")])
+            ids = pa.ListArray.from_arrays(pa.array([0, len(chunk.ids)], pa.int32()), chunk.ids)
+            own = pack(chunk.sizes), pack_sorted(chunk.vocabulary), pack_places(chunk), pack(chunk.spelled.astype(np.float32))
+            columns = [pa.array([uuid.uuid4().hex]), ids, *(pa.array([x], pa.binary()) for x in own)]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "ids", "sizes", "vocabulary", "words", "spelled"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, *own in zip(*(batch[x].to_pylist() for x in ("chunk", "vocabulary", "words")), strict=True):
+                vocabulary, words = unpack_places(*own)
+                pairs = find_pairs(vocabulary, words, buckets)
+                rows = [(name, b, *pack_pairs(pairs.first[at], pairs.second[at])) for b, at in _runs(pairs.bucket)]
+                columns = [pa.array(x, f.type) for x, f in zip(zip(*rows), _schema(asked), strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, schema=_schema(asked))
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         frequent = shared.value[2]
         row = {x: chunk[x][0].as_py() for x in ("sizes", "vocabulary", "words", "spelled")}
-        sizes, vocabulary = unpack(row["sizes"], np.int64), unpack(row["vocabulary"], np.int64)
-        words = unpack(row["words"], np.int32).astype(np.int64)
+        sizes, (vocabulary, words) = unpack(row["sizes"], np.int64), unpack_places(row["vocabulary"], row["words"])
         answers = answers.sort_by("bucket")
         pairs = find_pairs(vocabulary, words, buckets)
         mass = unpack_all(answers["mass"], np.float32)[pairs.place]
-        rare, _ = _rare_words(vocabulary, buckets)
-        found = [unpack(x, np.float64).reshape(3, -1) for x in answers["words"].to_pylist()]
+        rare = vocabulary[vocabulary < 0]
+        rare = rare[np.argsort(bucket_of(rare, rare, buckets), kind="stable")]
         figures = np.zeros((3, len(vocabulary)))
-        figures[:, np.searchsorted(vocabulary, rare)] = np.concatenate(found, 1)
+        figures[:, np.searchsorted(vocabulary, rare)] = [unpack_all(answers[x], width) for x, width in _FIGURES.items()]
         coded = vocabulary >= 0
         if frequent.shape[1]:
             figures[:, coded] = frequent[:, vocabulary[coded]]
         n, prob, tables = figures
         unseen = np.flatnonzero(~coded & (n == 0))
-        prob[unseen] = new_word * 10.0 ** unpack(row["spelled"], np.float64)[unseen]
+        prob[unseen] = new_word * 10.0 ** unpack(row["spelled"], np.float32)[unseen].astype(np.float64)
         prob[coded & (n == 0)] = new_word
         before = np.concatenate(([np.searchsorted(vocabulary, _EDGE)], words[:-1]))
         opening = PAIR_STRENGTH + PAIR_DISCOUNT * tables
@@ -572,24 +618,27 @@ def score_texts(
         ids = chunk["ids"].combine_chunks().flatten()
         return pa.table({"id": ids, "n_tokens": sizes, "n_known": known, "base_score": base, "score": np.add.reduceat(logs, starts)})
 
-    chunks = stored(texts.mapInArrow(ask, f"{asked}, ids array<{kind}>, {packed}"), "text-chunks")
-    questions = chunks.where("bucket is not null").select("chunk", "bucket", "first", "second", "rare")
+    chunks = stored(texts.mapInArrow(read, packed), "text-chunks")
+    questions = chunks.select("chunk", "vocabulary", "words").mapInArrow(ask, asked)
     answers = questions.groupBy("bucket").cogroup(model.table.groupBy("bucket")).applyInArrow(
         lambda asked, table: look_up(asked, table) if len(asked) else _schema(_ANSWER).empty_table(), _ANSWER
     )
-    own = chunks.where("bucket is null").select("chunk", "ids", "sizes", "vocabulary", "words", "spelled")
-    scored = own.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         score, f"id {kind}, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.withColumnRenamed("id", id_column)
 
 
-def _rare_words(vocabulary: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words without a short code, ordered by bucket, and their buckets."""
-    rare = vocabulary[vocabulary < 0]
-    bucket = bucket_of(rare, rare, buckets)
-    order = np.argsort(bucket, kind="stable")
-    return rare[order], bucket[order]
+def pack_places(chunk: Chunk) -> bytes:
+    """The chunk's words as places in its vocabulary, counted from the most frequent word on."""
+    rare = np.searchsorted(chunk.vocabulary, 0)
+    return pack(((chunk.words - rare) % len(chunk.vocabulary)).astype(np.int32))
+
+
+def unpack_places(vocabulary: bytes, words: bytes) -> tuple[np.ndarray, np.ndarray]:
+    vocabulary = unpack_sorted(vocabulary)
+    places = unpack(words, np.int32).astype(np.int64) + np.searchsorted(vocabulary, 0)
+    return vocabulary, places % len(vocabulary)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
