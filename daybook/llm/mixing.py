@@ -17,8 +17,6 @@ from daybook.llm.tables import WORD, read_table, stored, text_of
 WEIGHTS = (5, 2, 1)
 #: A source is repeated at most this often.
 MAX_EPOCHS = 3
-#: Documents that share one key range of a source, on average.
-RANGE_DOCS = 1024
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -41,7 +39,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, epoch
     level = weighed.withColumn("level", left / F.sum("weight").over(onward))
     fits = F.when(F.col("level") * F.col("weight") <= F.col("most"), F.col("level"))
     return level.withColumn("final", F.max(fits).over(everything)).select(
-        "source", "source_size", "n_docs", F.least("most", F.col("final") * F.col("weight")).alias("target")
+        "source", "source_size", F.least("most", F.col("final") * F.col("weight")).alias("target")
     )
 
 
@@ -76,14 +74,15 @@ def mix_sources(
         ),
         "mix-sizes",
     )
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, weights, epochs), "mix-targets")
-    named = rows.withColumnRenamed("source", "of")
+    # Ranges of the order keep the running sums of a large source out of one task.  Spark cuts them at
+    # sampled rows, so they are of like size whatever the qualities.
+    cut = rows.repartitionByRange("source", "key", "id", "size").withColumn("range", F.spark_partition_id())
+    named = stored(cut, "mix-ranges").withColumnRenamed("source", "of")
     joined = named.join(targets, F.col("of").eqNullSafe(F.col("source")))
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    # Ranges of the key keep the running sums of a large source out of one task.
-    spread = F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("n_docs") / RANGE_DOCS))
-    ranged = joined.withColumn("full", full).withColumn("range", spread)
+    ranged = joined.withColumn("full", full)
     ranges = ranged.groupBy("of", "range").agg(F.sum("size").alias("range_size"))
     earlier = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.select(

@@ -144,6 +144,26 @@ def test_mix_meets_its_targets(spark, nothing):
     assert mix_sources(nothing, word_count(), F.lit(1.0)).count() == 0
 
 
+def test_mix_targets_equal_repeated_resharing(spark):
+    """Also with qualities so low that most keys are large."""
+    sizes = {"a": 200, "b": 4000, "c": 900, "d": 30, None: 1500}
+    rows = [(10_000 * k + i, source) for k, (source, size) in enumerate(sizes.items()) for i in range(size)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), F.lit(1), F.lit(0.05))
+    weight, open_sources = dict(zip(sizes, (5, 2, 1, 5, 2), strict=True)), set(sizes)
+    target, left = {}, sum(sizes.values())
+    while open_sources:
+        level = left / sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if level * weight[s] > 3 * sizes[s]}
+        target |= {s: 3 * sizes[s] if s in full else level * weight[s] for s in full or open_sources}
+        left -= sum(3 * sizes[s] for s in full)
+        open_sources = open_sources - full if full else set()
+    found = mixed.groupBy("source_size").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    by_size = {r["source_size"]: r for r in found}
+    for source, size in sizes.items():
+        assert math.isclose(by_size[size]["target"], target[source])
+        assert abs(by_size[size]["taken"] - target[source]) <= 1
+
+
 def test_pipeline_treats_rows_with_null_and_repeated_ids_like_others(spark, tmp_path):
     """Made-up texts: those with "hurl" are labelled toxic."""
     schema = "doc_id long, text string, source string"
