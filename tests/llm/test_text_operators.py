@@ -199,6 +199,15 @@ def test_word_model_counts_and_prefers_what_it_saw(docs, nothing):
     assert score_texts(nothing, fit_words(nothing)).count() == 0
 
 
+def test_packed_pairs_come_back():
+    rng = np.random.default_rng(1)
+    codes = np.concatenate((rng.integers(-(2**63), 0, 20), np.arange(30)))
+    for n in (0, 1, 500):
+        pairs = np.array(sorted({tuple(x) for x in rng.choice(codes, (n, 2)).tolist()}), np.int64).reshape(-1, 2)
+        first, second = word_model.unpack_pairs(*word_model.pack_pairs(pairs[:, 0], pairs[:, 1]))
+        assert (first == pairs[:, 0]).all() and (second == pairs[:, 1]).all() and len(first) == len(pairs)
+
+
 def test_word_order_counts(spark, monkeypatch):
     """Made-up texts in which each word has one successor; shuffled, they are less likely."""
     monkeypatch.setattr(word_model, "FREQUENT_WORDS", 6)
