@@ -59,7 +59,7 @@ def salvage_files(wh: Warehouse, files: DataFrame, lines: DataFrame) -> DataFram
         whole = wh.read("deliveries").where("status = 'loaded'").select(F.col("file_date").alias("ingested_at"))
         usable = judged.where("outcome = 'loaded'").join(whole, "ingested_at", "left_anti").select(*SILVER_COLUMNS)
         if not usable.isEmpty():
-            replace_dates(wh, stored(usable, "planned-rows"))
+            replace_dates(wh, stored(usable.hint("rebalance", F.col("ingested_at")), "planned-rows"))
         wh.replace_partitions(judged.where("outcome != 'loaded'"), "quarantine")
     names = ("country_region", "province_state")
     return judged.select("file_name", "ingested_at", *names, *SILVER_MEASURES, "outcome", "column_name")

@@ -194,3 +194,16 @@ def test_published_files_keep_every_field_exactly(spark, warehouse):
         back = read_header_group(spark, [f"{folder}/01-02-2023.csv"], corrections.PUBLISHED_HEADER, multi_line=True)
         wanted = lines.where("source = 'revised'").select(F.lit("01-02-2023.csv").alias("file_name"), *REPORT_FIELDS)
         assert back.count() == 3 and back.exceptAll(wanted).count() == 0
+
+
+def test_planned_rows_are_shuffled_once_for_silver_and_facts(warehouse, monkeypatch):
+    clustered = {}
+    replace = Warehouse.replace_partitions
+
+    def noted(self, df, table, by_partition=False, rules=None, **options):
+        clustered[table] = options.get("clustered", by_partition)
+        return replace(self, df, table, clustered[table], rules)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", noted)
+    assert load(warehouse, {"01-02-2023.csv": [{}, {}], "01-03-2023.csv": [{}]})["01-02-2023.csv"] == ("loaded", 2, 2)
+    assert clustered["silver"] and clustered["fact"]
