@@ -11,10 +11,11 @@ from daybook.plans import runs
 from daybook.operators.ingest import bronze_rows, file_status
 from daybook.operators.quality import batch_audit
 from daybook.operators.reports import sample_rows
-from daybook.plans.pipeline import LoadRefused, TableLines, daily_run, run_dates
+from daybook.plans.pipeline import LandingLines, LoadRefused, TableLines, daily_run, ingest_bronze, run_dates
 from daybook.schemas import REPORT_FIELDS
 from daybook.sources.lines import conform_lines
 from daybook.sources.registry import file_name_dates
+from daybook.sources.warehouse import Warehouse
 
 
 def per_date(df, column):
@@ -142,3 +143,22 @@ def test_file_log_keeps_files_without_a_date(spark, small_feed):
         run_dates(wh, *delivered(spark, files), None)
     log = {r["file_name"]: (r["reason"], r["lines"]) for r in wh.read("file_log").collect()}
     assert log == {"notes.csv": ("bad_name", 3), "other.csv": ("bad_name", 2), "01-02-2023.csv": (None, 1)}
+
+
+def test_landed_files_reach_bronze_without_a_shuffle(spark, tmp_path, monkeypatch):
+    names = ("Country_Region", "Confirmed")
+    for day, count in ((2, 5), (3, 7)):
+        (tmp_path / f"01-0{day}-2023.csv").write_text(f"{','.join(names)}\nKest,{count}\n")
+    registry = spark.createDataFrame([(f"01-0{day}-2023.csv", ",".join(names)) for day in (2, 3)], "file_name string, header_line string")
+    shuffled = []
+    replace = Warehouse.replace_partitions
+
+    def noted(self, df, table, clustered=False, rules=None):
+        shuffled.extend([] if clustered else [table])
+        return replace(self, df, table, clustered, rules)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", noted)
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    ingest_bronze(wh, registry, LandingLines(spark, str(tmp_path)))
+    assert sorted((r["ingested_at"].day, r["confirmed"]) for r in wh.read("bronze").collect()) == [(2, 5), (3, 7)]
+    assert shuffled == []
