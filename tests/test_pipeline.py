@@ -11,9 +11,9 @@ from daybook.plans import runs
 from daybook.operators.ingest import bronze_rows, file_status
 from daybook.operators.quality import batch_audit
 from daybook.operators.reports import sample_rows
-from daybook.plans.pipeline import LandingLines, LoadRefused, TableLines, daily_run, ingest_bronze, run_dates
+from daybook.plans.pipeline import LandingLines, LoadRefused, TableLines, daily_run, daily_runs, ingest_bronze, run_dates
 from daybook.schemas import REPORT_FIELDS
-from daybook.sources.lines import conform_lines
+from daybook.sources.lines import conform_lines, typed_table
 from daybook.sources.registry import file_name_dates
 from daybook.sources.warehouse import Warehouse
 
@@ -145,6 +145,35 @@ def test_file_log_keeps_files_without_a_date(spark, small_feed):
     assert log == {"notes.csv": ("bad_name", 3), "other.csv": ("bad_name", 2), "01-02-2023.csv": (None, 1)}
 
 
+def test_runs_worked_out_together_leave_what_single_runs_leave(spark, small_feed):
+    registry, source = delivered(spark, {
+        "01-02-2023.csv": [{}, {"country_region": "Ostra"}],
+        "01-03-2023.csv": [{"country_region": "Ostra"}, {"country_region": "Vell"}, {"deaths": "-1"}],
+        "01-04-2023.csv": [{"country_region": "Vell"}],
+    })
+    only_second = registry.where("file_name = '01-03-2023.csv'")
+    runs_wanted = [(registry, dt.date(2023, 1, day)) for day in (2, 3, 4, 5)] + [(only_second, dt.date(2023, 1, 3)), (only_second, dt.date(2023, 1, 2))]
+    feed = open_feed(spark, small_feed)
+    single, together = (runs.new_warehouse(spark, feed, f"test-{name}") for name in ("single", "together"))
+    expected = [daily_run(single, files, source, day) for files, day in runs_wanted]
+    assert list(daily_runs(together, source, runs_wanted)) == expected
+    for table in ("bronze", "silver", "cleanse_rejects", "fact", "date_dim", "region_dim", "file_log"):
+        assert sorted(map(str, together.read(table).collect())) == sorted(map(str, single.read(table).collect()))
+    facts = together.state()["fact"]
+    counted = together.rows_per_folder("fact")
+    assert {name: sum(counted[f] for f in folders) for name, folders in facts.items()} == {
+        "date_key=20230102": 2, "date_key=20230103": 2, "date_key=20230104": 1,
+    }
+
+
+def test_a_run_reads_only_its_own_typed_lines(spark):
+    _, source = delivered(spark, {"01-02-2023.csv": [{}, {}], "01-03-2023.csv": [{}]})
+    typed = typed_table(source.lines)
+    assert sorted(map(str, typed.collect())) == sorted(map(str, conform_lines(source.lines).collect()))
+    folders = {path.rsplit("/", 2)[-2] for path in typed.inputFiles()}
+    assert folders == {"file_name=01-02-2023.csv", "file_name=01-03-2023.csv"}
+
+
 def test_landed_files_reach_bronze_without_a_shuffle(spark, tmp_path, monkeypatch):
     names = ("Country_Region", "Confirmed")
     for day, count in ((2, 5), (3, 7)):
