@@ -31,7 +31,8 @@ from daybook.llm.arrays import TextSlice, running_hash, span_hash, text_slices
 from daybook.llm.tables import read_table, text_of
 
 N_BEST = 3
-SLICE_BYTES = 4 << 20
+#: Texts are encoded in slices of so many bytes; encoding one takes over a hundred times its size in memory.
+SLICE_BYTES = 1 << 19
 #: Longer texts are solved in parts of at most so many bytes, if no longer stretch is without a place to cut.
 PART_BYTES = 1 << 20
 #: Words longer than this are looked through for places to cut.

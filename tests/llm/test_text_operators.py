@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -346,3 +347,15 @@ def test_texts_encode_and_decode_exactly(docs, nothing):
     vocabulary = pieces.default_vocabulary()
     assert pieces.encode_texts(docs, vocabulary).where("exact").count() == len(TEXTS)
     assert pieces.encode_texts(nothing, vocabulary).count() == 0
+
+
+def test_encoding_many_texts_takes_bounded_memory(small_vocabulary):
+    letters = np.random.default_rng(5).integers(97, 123, (1500, 1000), dtype=np.uint8)
+    letters[:, ::8] = 32
+    texts = pa.array([row.tobytes().decode() for row in letters])
+    tracemalloc.start()
+    for part in text_slices(texts, pieces.SLICE_BYTES):
+        pieces.encode_slice(part, small_vocabulary, 3)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 150 << 20
