@@ -154,19 +154,64 @@ def fit_spelling(grams: np.ndarray, counts: np.ndarray, seed: int = 3) -> Spelli
     return Spelling(levels, mass, list(contexts), back)
 
 
+@dataclass
+class DistinctWords:
+    """The distinct words of whole texts by hash, each with its count and one span that spells it."""
+
+    ids: pa.Array
+    counts: np.ndarray  # words of each text
+    hashes: np.ndarray
+    n: np.ndarray
+    place: np.ndarray  # of each word's hash
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def spell(self, which: np.ndarray | slice = slice(None)) -> pa.Array:
+        return take_spans(self.data, self.starts[which], self.ends[which])
+
+
+def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[DistinctWords]:
+    """The words of about ``CHUNK_WORDS`` at a time from columns ``id`` and ``text``.
+
+    What is done for every distinct word is then done far less often than for every word.
+    """
+    ids, parts, found, hashes = [], [], [], []
+
+    def chunk() -> DistinctWords:
+        distinct, place, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        some = np.empty(len(distinct), np.int64)
+        some[place] = np.arange(len(place))
+        offsets = np.cumsum([0, *map(len, parts)])
+        starts, ends = (
+            np.concatenate([getattr(words, edge) + at for words, at in zip(found, offsets[:-1], strict=True)])[some]
+            for edge in ("starts", "ends")
+        )
+        counts = np.concatenate([words.counts for words in found])
+        return DistinctWords(pa.concat_arrays(ids), counts, distinct, n, place, np.concatenate(parts), starts, ends)
+
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            words = find_words(part)
+            hashes.append(span_hash(running_hash(part.data), words.starts, words.ends).view(np.int64))
+            ids.append(batch["id"].slice(part.first, len(part)))
+            parts.append(part.data)
+            found.append(words)
+            if sum(len(x.starts) + len(x.counts) for x in found) >= CHUNK_WORDS:
+                yield chunk()
+                ids, parts, found, hashes = [], [], [], []
+    if found:
+        yield chunk()
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word``, its ``hash`` and its count ``n`` over all of ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                words = find_words(part)
-                hashes = span_hash(running_hash(part.data), words.starts, words.ends)
-                found, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                spelled = take_spans(part.data, words.starts[first], words.ends[first])
-                yield pa.RecordBatch.from_arrays([spelled, pa.array(found.view(np.int64)), pa.array(n)], ["word", "hash", "n"])
-
-    rows = texts.select("text").mapInArrow(count, "word string, hash long, n long")
+        for words in distinct_words(batches):
+            yield pa.RecordBatch.from_arrays([words.spell(), pa.array(words.hashes), pa.array(words.n)], ["word", "hash", "n"])
+
+    rows = texts.select("id", "text").mapInArrow(count, "word string, hash long, n long")
     return rows.groupBy("word", "hash").agg(F.sum("n").alias("n"))
 
 
@@ -186,8 +231,11 @@ def _letter_counts(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(values: np.ndarray) -> bytes:
     """Compressed bytes of an array, first bytes of all numbers first."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    numbers = np.ascontiguousarray(values).view(f"<u{values.itemsize}")
+    planes = np.empty((values.itemsize, len(values)), np.uint8)
+    for place, plane in enumerate(planes):
+        plane[:] = numbers >> 8 * place  # keeps the lowest byte
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
@@ -239,6 +287,16 @@ class Codes:
         return np.where(code > 0, code, hashes | np.iinfo(np.int64).min)
 
 
+def order_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The places of ``keys``, none negative or longer than ``bits``, from the least on; equal ones keep their order."""
+    of_place = len(keys).bit_length()
+    if bits + of_place > 63:
+        return np.argsort(keys, kind="stable")
+    # NumPy sorts numbers several times faster than it finds their order, so each takes its place along.
+    ordered = np.sort(keys.astype(np.int64) << of_place | np.arange(len(keys)))
+    return ordered & ((1 << of_place) - 1)
+
+
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first.view(np.uint64)) + second.view(np.uint64))
 
@@ -272,13 +330,20 @@ def _runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
 def find_pairs(vocabulary: np.ndarray, words: np.ndarray, buckets: int) -> Pairs:
     """``words`` are places in the sorted ``vocabulary``; every text ends with ``_EDGE``."""
     before = np.concatenate(([np.searchsorted(vocabulary, _EDGE)], words[:-1]))
-    keys, place, n = np.unique(before << 32 | words, return_inverse=True, return_counts=True)
-    first, second = vocabulary[keys >> 32], vocabulary[keys & 0xFFFFFFFF]
+    bits = len(vocabulary).bit_length()
+    keys = before << bits | words
+    by_key = order_of(keys, 2 * bits)
+    keys = keys[by_key]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    n = np.diff(np.append(starts, len(keys)))
+    first, second = vocabulary[keys[starts] >> bits], vocabulary[keys[starts] & ((1 << bits) - 1)]
     bucket = bucket_of(first, second, buckets)
-    order = np.argsort(bucket, kind="stable")
+    order = order_of(bucket, buckets.bit_length())
     new_place = np.empty(len(order), np.int64)
     new_place[order] = np.arange(len(order))
-    return Pairs(first[order], second[order], n[order], new_place[place], bucket[order])
+    place = np.empty(len(keys), np.int64)
+    place[by_key] = np.repeat(new_place, n)
+    return Pairs(first[order], second[order], n[order], place, bucket[order])
 
 
 @dataclass
@@ -294,31 +359,16 @@ class Chunk:
 
 def read_chunks(batches: Iterator[pa.RecordBatch], codes: Codes, spelling: Spelling | None = None) -> Iterator[Chunk]:
     """Chunks of about ``CHUNK_WORDS`` words from columns ``id`` and ``text``."""
-    ids, sizes, found, rare, scores = [], [], [], [], []
-
-    def chunk() -> Chunk:
-        vocabulary, words = np.unique(np.concatenate(found), return_inverse=True)
-        known, first = np.unique(np.concatenate([np.empty(0, np.int64), *rare]), return_index=True)
-        spelled = np.concatenate([np.empty(0), *scores])[first] if spelling else np.empty(0)
-        return Chunk(pa.concat_arrays(ids), np.concatenate(sizes), vocabulary, words, spelled)
-
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            words = find_words(part)
-            coded = codes.of(span_hash(running_hash(part.data), words.starts, words.ends).view(np.int64))
-            found.append(np.insert(coded, np.cumsum(words.counts), _EDGE))
-            sizes.append(words.counts + 1)
-            ids.append(batch["id"].slice(part.first, len(part)))
-            if spelling:
-                new, first = np.unique(coded, return_index=True)
-                first = first[new < 0]
-                rare.append(new[new < 0])
-                scores.append(spelling.score(take_spans(part.data, words.starts[first], words.ends[first])))
-            if sum(map(len, found)) >= CHUNK_WORDS:
-                yield chunk()
-                ids, sizes, found, rare, scores = [], [], [], [], []
-    if found:
-        yield chunk()
+    for found in distinct_words(batches):
+        code = codes.of(found.hashes)
+        vocabulary, of = np.unique(np.append(code, _EDGE), return_inverse=True)
+        words = np.insert(of[found.place], np.cumsum(found.counts), of[-1])
+        spelled = np.empty(0)
+        if spelling:
+            rare = np.flatnonzero(code < 0)
+            _, first = np.unique(code[rare], return_index=True)
+            spelled = spelling.score(found.spell(rare[first]))
+        yield Chunk(found.ids, found.counts + 1, vocabulary, words, spelled)
 
 
 @dataclass
@@ -540,9 +590,10 @@ class Repeats:
 
 def find_repeats(words: np.ndarray, sizes: np.ndarray) -> Repeats:
     doc = np.repeat(np.arange(len(sizes)), sizes)
-    key = doc << 32 | words
-    order = np.argsort(key, kind="stable")
-    starts = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1])))
+    bits = int(words.max()).bit_length()
+    key = doc << bits | words
+    order = order_of(key, bits + len(sizes).bit_length())
+    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
     before = np.empty(len(key), np.int64)
     before[order] = np.arange(len(key)) - np.repeat(starts, np.diff(np.append(starts, len(key))))
     new = before == 0

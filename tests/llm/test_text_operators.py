@@ -209,6 +209,30 @@ def test_packed_pairs_come_back():
         assert (first == pairs[:, 0]).all() and (second == pairs[:, 1]).all() and len(first) == len(pairs)
 
 
+def test_each_distinct_word_is_looked_up_once():
+    """A text of 3,000 words, 12 of them distinct, and an empty one."""
+    asked = []
+
+    class Codes(word_model.Codes):
+        def of(self, hashes):
+            asked.append(len(hashes))
+            return super().of(hashes)
+
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": [" ".join(WORDS * 250), None]})
+    none = np.empty(0, np.int64)
+    (chunk,) = word_model.read_chunks(iter([batch]), Codes(none, none))
+    assert asked == [12]
+    assert chunk.sizes.tolist() == [3001, 1] and len(chunk.vocabulary) == 13
+    ends = np.flatnonzero(chunk.vocabulary[chunk.words] == 0)
+    assert ends.tolist() == [3000, 3001] and (chunk.words[:12] == chunk.words[12:24]).all()
+
+
+def test_order_of_equals_a_stable_sort():
+    keys = np.random.default_rng(2).integers(0, 50, 1000)
+    for bits in (6, 60):
+        assert (word_model.order_of(keys, bits) == np.argsort(keys, kind="stable")).all()
+
+
 def test_word_order_counts(spark, monkeypatch):
     """Made-up texts in which each word has one successor; shuffled, they are less likely."""
     monkeypatch.setattr(word_model, "FREQUENT_WORDS", 6)
