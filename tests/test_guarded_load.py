@@ -10,7 +10,7 @@ from daybook.functions.keys import region_key
 from daybook.operators.reconcile import reconcile_facts
 from daybook.plans import corrections
 from daybook.plans.corrections import BreakingWarehouse, BrokenOff, facts_with_files
-from daybook.plans.guarded import keep_history, load_deliveries
+from daybook.plans.guarded import judged_lines, keep_history, load_deliveries
 from daybook.plans.salvage import salvage_files
 from daybook.schemas import REPORT_FIELDS
 from daybook.session import scratch_folder
@@ -207,3 +207,9 @@ def test_planned_rows_are_shuffled_once_for_silver_and_facts(warehouse, monkeypa
     monkeypatch.setattr(Warehouse, "replace_partitions", noted)
     assert load(warehouse, {"01-02-2023.csv": [{}, {}], "01-03-2023.csv": [{}]})["01-02-2023.csv"] == ("loaded", 2, 2)
     assert clustered["silver"] and clustered["fact"]
+
+
+def test_a_name_is_put_in_title_case_once_per_line(spark):
+    lines = spark.createDataFrame([("first", "01-01-2023.csv", *[None] * len(REPORT_FIELDS))], LINES_SCHEMA)
+    plan = judged_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("initcap(province_state") == plan.count("initcap(country_region") == 1
